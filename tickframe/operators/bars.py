@@ -62,20 +62,28 @@ def valid_trades(trades: DataFrame) -> DataFrame:
     return trades.where(F.col("price").isNotNull() & (F.col("price") > 0.0))
 
 
+def distinct_trades(trades: DataFrame, *group: str) -> DataFrame:
+    """One row per trade (copies share ``trade_id`` and every field).
+
+    Grouping by the trade id spreads even a very active symbol over all
+    tasks; the later per-symbol aggregates are partial and shuffle little.
+    """
+    cols = list(dict.fromkeys([*group, "trade_id"]))
+    rest = [c for c in trades.columns if c not in cols]
+    return (trades.groupBy(*cols)
+            .agg(F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in rest]))
+
+
 def trade_bars(trades: DataFrame, width_seconds: int = 60) -> DataFrame:
     """OHLC bars with volume and trade count from individual trades.
 
-    Copies of a trade share its ``trade_id`` and time, hence its bucket, so
-    one shuffle on (sym, bucket) lets both the copy removal and the bar
-    aggregate run without another exchange.
+    Valid trades have a positive price; copies of a trade count once.  Open
+    and close are the prices of the first and last trade by (ts, trade_id).
     """
     t = (valid_trades(trades)
          .select("sym", "trade_id", "ts", "price", "size")
-         .withColumn("s", bucket_start(F.col("ts"), width_seconds))
-         .repartition("sym", "s"))
-    once = t.groupBy("sym", "s", "trade_id").agg(
-        F.first("ts").alias("ts"), F.first("price").alias("price"),
-        F.first("size").alias("size"))
+         .withColumn("s", bucket_start(F.col("ts"), width_seconds)))
+    once = distinct_trades(t, "sym", "s")
     order = F.struct("ts", "trade_id")
     return once.groupBy("sym", "s").agg(
         F.min_by("price", order).alias("o"), F.max("price").alias("h"),

@@ -37,7 +37,7 @@ from tickframe.schemas import INDICATOR_TABLE_COLUMNS
 LOOKAHEAD, CAUSAL = "lookahead", "causal"
 
 # Unrounded running values kept for the per-symbol state.
-STATE_VALUE_COLUMNS = ["_y_ema12", "_y_ema26", "_y_sig9", "avg_gain", "avg_loss",
+STATE_VALUE_COLUMNS = ["_y_ema12", "_y_ema26", "_y_sig9", "avg_gain", "avg_loss", "_y_gain", "_y_loss",
                        "_y_atr", "_y_tr14", "_y_pdmi14", "_y_ndmi14", "_y_adx"]
 
 
@@ -246,5 +246,14 @@ def core(df: DataFrame, keys: list[str], params: IndicatorParams = DEFAULT,
     extra_keys = [k for k in keys if k not in INDICATOR_TABLE_COLUMNS]
     out = [*INDICATOR_TABLE_COLUMNS, *extra_keys]
     if keep_state:
-        out += [S.POS, *STATE_VALUE_COLUMNS]
+        # Building blocks of the table, for the single-indicator queries and
+        # the per-symbol state.
+        out += [F.col(S.POS).alias("i"), F.col("_pc").alias("pc"), F.col("_ph").alias("ph"),
+                F.col("_pl").alias("pl"),
+                F.when(i >= p.bands - 1, F.col("_sma")).alias("sma20"),
+                F.when(i >= p.bands - 1, F.col("_sd")).alias("sd20"),
+                F.coalesce(F.col("c") - F.col("_pc"), F.lit(0.0)).alias("change"),
+                F.col("_gain").alias("gain"), F.col("_loss").alias("loss"),
+                F.col("_pdm").alias("pdm"), F.col("_ndm").alias("ndm"),
+                *STATE_VALUE_COLUMNS]
     return df.select(*out)
