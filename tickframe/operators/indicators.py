@@ -99,14 +99,15 @@ def compute(bars: DataFrame, keys: list[str] | tuple[str, ...] = ("sym",),
 
 def core(df: DataFrame, keys: list[str], params: IndicatorParams = DEFAULT,
          initial: DataFrame | None = None, halo_rows: DataFrame | None = None,
-         keep_state: bool = False, block_cap: int = S.BLOCK) -> DataFrame:
+         keep_state: bool = False, block_cap: int = S.BLOCK,
+         carry: tuple[str, ...] = ()) -> DataFrame:
     """Indicators over a positioned frame.
 
     ``df`` has the bar columns, ``_i`` (position in the series) and ``_k``
     (position used for blocking; equal to ``_i`` unless the series continues
     from saved state).  ``initial`` holds per-key running values before
     ``_k = 0`` and ``halo_rows`` the bars just before it, for continuing a
-    series.
+    series.  Columns named in ``carry`` are passed through to the output.
     """
     p = params
     n = p.dm_period
@@ -244,7 +245,7 @@ def core(df: DataFrame, keys: list[str], params: IndicatorParams = DEFAULT,
         "_y_adx": F.when(adx_ok, F.col("_y_adx")),
     })
     extra_keys = [k for k in keys if k not in INDICATOR_TABLE_COLUMNS]
-    out = [*INDICATOR_TABLE_COLUMNS, *extra_keys]
+    out = [*INDICATOR_TABLE_COLUMNS, *extra_keys, *carry]
     if keep_state:
         # Building blocks of the table, for the single-indicator queries and
         # the per-symbol state.

@@ -72,6 +72,8 @@ def work_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """Folder of one job over given inputs; the same inputs give the same folder,
     so a rerun resumes (streams) or replaces (batch tables) its own output."""
+    from tickframe import __version__
+
     tag = hashlib.sha1("|".join(os.path.abspath(p) if "://" not in p else p
                                 for p in inputs).encode()).hexdigest()[:12]
-    return f"{work_root(spark).rstrip('/')}/{job}/{tag}"
+    return f"{work_root(spark).rstrip('/')}/{job}/v{__version__}/{tag}"
