@@ -57,6 +57,9 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     """Rows of a table written by ``write_batch`` (empty if none yet)."""
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
+    fs, hpath = _fs(spark, path)
+    if not any(st.getPath().getName().startswith("_batch=") for st in fs.listStatus(hpath)):
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(path).select(*[f.name for f in schema.fields])
 
 
