@@ -2,14 +2,13 @@
 
 Every job takes ``(spark, data_dir)`` plus keyword parameters with the
 defaults a scheduled run uses, and returns its result as a DataFrame.  Jobs
-that maintain a table write it under the session's work folder (see
-``tickframe.session.job_dir``) and return what they wrote.
+that write tables put them in a new folder per run under the session's work
+folder (see ``tickframe.session.run_dir``) and return what they wrote.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from tickframe.operators import watchlist as WL
 from tickframe.operators.series import cut
 from tickframe.schemas import (COMPACT_TABLE_COLUMNS, DAILY_SUMMARY_SCHEMA,
                                INDICATOR_SCHEMA, INDICATOR_TABLE_COLUMNS)
-from tickframe.session import job_dir
+from tickframe.session import run_dir
 from tickframe.sources import feed as FD
 from tickframe.sources import storage as ST
 from tickframe.sources.tables import read
@@ -78,7 +77,7 @@ def raw_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the raw table as clean bars partitioned by UTC date, and put
     every other raw row in a quarantine table with its reason."""
     raw = read(spark, data_dir, "raw_bars")
-    out = job_dir(spark, "raw_table_compaction", data_dir)
+    out = run_dir(spark, "raw_table_compaction", data_dir)
     marked = B.raw_with_disposition(raw)
     marked = cut(marked)
     kept = marked.where(F.col("reason").isNull()).drop("reason")
@@ -100,9 +99,9 @@ def indicator_frame(spark: SparkSession, data_dir: str, extras: bool = False,
 def indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the full-history indicator table and store it (declared with
     the 27 columns in table order if absent, then replaced)."""
-    path = f"{job_dir(spark, 'indicator_table', data_dir)}/indicators"
+    path = f"{run_dir(spark, 'indicator_table', data_dir)}/indicators"
     ST.declare_table(spark, path, INDICATOR_SCHEMA)
-    ST.write_table(indicator_frame(spark, data_dir), path, mode="overwrite")
+    ST.write_table(indicator_frame(spark, data_dir), path, mode="append")
     return ST.read_table(spark, path, INDICATOR_SCHEMA)
 
 
@@ -228,7 +227,7 @@ def daily_reset_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every indicator row to one CSV file, ascending by (s, sym)."""
-    path = f"{job_dir(spark, 'indicator_csv_export', data_dir)}/indicators.csv"
+    path = f"{run_dir(spark, 'indicator_csv_export', data_dir)}/indicators.csv"
     table = cut(I.compute(clean_bars(spark, data_dir)))
     ST.export_csv(table, path, ["s", "sym"])
     return table
@@ -243,7 +242,7 @@ def indicator_table_database(spark: SparkSession, data_dir: str, url: str | None
     """
     props = {}
     if url is None:
-        folder = f"{job_dir(spark, 'indicator_table_database', data_dir)}/db-{uuid.uuid4().hex}"
+        folder = f"{run_dir(spark, 'indicator_table_database', data_dir)}/db"
         url = f"jdbc:derby:{folder};create=true"
         props = {"driver": ST.DERBY_DRIVER}
     ST.jdbc_append(indicator_frame(spark, data_dir), url, table, props,
@@ -321,7 +320,7 @@ def daily_summary_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the daily service replies into one row per symbol and day,
     writing the summary table and a quarantine of replies that do not count."""
     responses = read(spark, data_dir, "daily_responses")
-    out = job_dir(spark, "daily_summary_ingest", data_dir)
+    out = run_dir(spark, "daily_summary_ingest", data_dir)
     ST.write_table(D.daily_summary(responses), f"{out}/daily_summary")
     ST.write_table(D.quarantined_replies(responses), f"{out}/quarantine")
     return ST.read_table(spark, f"{out}/daily_summary", DAILY_SUMMARY_SCHEMA)
@@ -403,7 +402,7 @@ def reject_bad_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frames_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode all landed frames in one run into the raw bar table and a rejects table."""
-    out = job_dir(spark, "frames_backfill", data_dir)
+    out = run_dir(spark, "frames_backfill", data_dir)
     accepted, rejected = FD.split_accepted(read(spark, data_dir, "feed_frames"))
     ST.write_table(accepted, f"{out}/raw_bars")
     ST.write_table(rejected, f"{out}/rejects")
@@ -423,7 +422,7 @@ def append_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stored = read(spark, data_dir, "raw_bars")
     accepted, _ = FD.split_accepted(read(spark, data_dir, "feed_frames"))
-    out = f"{job_dir(spark, 'append_bars', data_dir)}/appended-{uuid.uuid4().hex}"
+    out = f"{run_dir(spark, 'append_bars', data_dir)}/appended"
     ST.write_table(accepted, out, mode="append")
     new = spark.read.parquet(out)
     return B.append_by_name(stored, new).select(

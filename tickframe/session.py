@@ -77,3 +77,10 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     tag = hashlib.sha1("|".join(os.path.abspath(p) if "://" not in p else p
                                 for p in inputs).encode()).hexdigest()[:12]
     return f"{work_root(spark).rstrip('/')}/{job}/v{__version__}/{tag}"
+
+
+def run_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A new folder for one run of a batch job; earlier runs are left as they are."""
+    import uuid
+
+    return f"{job_dir(spark, job, *inputs)}/run-{uuid.uuid4().hex[:12]}"

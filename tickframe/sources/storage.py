@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
     writer = df.write.mode(mode)
     if partition_by:
@@ -40,31 +40,37 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch into its own ``_batch`` partition of a table.
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` to ``path`` unless a committed write is already there.
 
-    A replayed batch replaces its partition instead of adding rows, which
-    makes the append exactly-once together with the stream checkpoint.
+    A rerun of the same step (a replayed micro-batch, a resumed day) finds
+    the committed output and leaves it; an interrupted write left no
+    committed files, so the rerun adds them.  Nothing is deleted.
     """
-    from pyspark.sql import functions as F
+    spark = df.sparkSession
+    if exists(spark, f"{path}/_SUCCESS"):
+        return False
+    df.write.mode("append").parquet(path)
+    return True
+
 
-    (df.withColumn("_batch", F.lit(int(batch_id)).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_batch").parquet(path))
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch into its own ``_batch=<id>`` partition of a table,
+    once: together with the stream checkpoint this makes the append
+    exactly-once across replays."""
+    write_once(df, f"{path}/_batch={int(batch_id)}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows of a table written by ``write_batch`` (empty if none yet)."""
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    fs, hpath = _fs(spark, path)
-    if not any(st.getPath().getName().startswith("_batch=") for st in fs.listStatus(hpath)):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select(*[f.name for f in schema.fields])
+    with_batch = T.StructType(schema.fields + [T.StructField("_batch", T.LongType())])
+    return spark.read.schema(with_batch).parquet(path).select(*schema.fieldNames())
 
 
 def export_csv(df: DataFrame, target_file: str, order: list[str]) -> None:
-    """Write ``df`` as one CSV file with a header, rows in ``order``.
+    """Write ``df`` as one new CSV file with a header, rows in ``order``.
 
     The sort is a parallel range sort; only writing the single file is done
     by one task, which a one-file export needs.  The part file is moved to
@@ -84,7 +90,7 @@ def export_csv(df: DataFrame, target_file: str, order: list[str]) -> None:
         raise RuntimeError(f"expected one CSV part file, found {len(parts)}")
     target = jvm.org.apache.hadoop.fs.Path(target_file)
     if fs.exists(target):
-        fs.delete(target, False)
+        raise FileExistsError(target_file)
     if not fs.rename(parts[0], target):
         raise RuntimeError(f"could not move the CSV export to {target_file}")
     fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
