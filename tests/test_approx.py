@@ -1,6 +1,5 @@
 """Approximate reports stay within their stated error."""
 
-import os
 
 import compare as C
 from tickframe.plans import batch

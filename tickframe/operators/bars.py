@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.scalar import is_finite, utc_date
+from tickframe.operators import series as S
 from tickframe.schemas import BAR_COLUMNS
 
 PRICE_COLUMNS = ["o", "h", "l", "c"]
@@ -128,7 +129,7 @@ def latest_overall(raw: DataFrame, n: int = 100) -> DataFrame:
     return raw.orderBy(*order).limit(n).orderBy(F.col("s").asc_nulls_first())
 
 
-def late_or_repeated(raw: DataFrame) -> DataFrame:
+def late_or_repeated(raw: DataFrame, chunk_batches: int = 1024) -> DataFrame:
     """Raw rows that repeat an earlier (sym, s) or arrive behind newer bars.
 
     Arrival order is ``(batch_id, landed_at)``.  A row is 'duplicate' when a
@@ -141,10 +142,9 @@ def late_or_repeated(raw: DataFrame) -> DataFrame:
         "batch_id", "landed_at", *[F.col(c).asc_nulls_last() for c in PRICE_COLUMNS])
     rows = rows.withColumn("_rn", F.row_number().over(first))
     arrivals = rows.groupBy("sym", "batch_id", "landed_at").agg(F.max("s").alias("_gmax"))
-    earlier = (Window.partitionBy("sym").orderBy("batch_id", "landed_at")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    arrivals = arrivals.select("sym", "batch_id", "landed_at",
-                               F.max("_gmax").over(earlier).alias("_prev_max"))
+    arrivals = S.running_max_before(
+        arrivals, ["sym"], ["batch_id", "landed_at"], "_gmax", "_prev_max",
+        F.floor(F.col("batch_id") / F.lit(chunk_batches))).drop("_gmax")
     flagged = rows.join(arrivals, ["sym", "batch_id", "landed_at"], "left").withColumn(
         "status",
         F.when(F.col("_rn") > 1, F.lit("duplicate"))

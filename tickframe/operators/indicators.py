@@ -82,19 +82,21 @@ def _ema_term(x: Column, decay: float, seed_at: int) -> Column:
 
 def compute(bars: DataFrame, keys: list[str] | tuple[str, ...] = ("sym",),
             params: IndicatorParams = DEFAULT, keep_state: bool = False,
-            block_cap: int = S.BLOCK) -> DataFrame:
+            block_cap: int = S.BLOCK, carry: tuple[str, ...] = ()) -> DataFrame:
     """Indicator table over ``bars`` (``s, o, h, l, c`` and ``keys``).
 
     Each distinct ``keys`` value is one series, ordered by ``s``; ``(keys, s)``
     must be unique.  Returns the 27 table columns plus any key columns other
     than ``sym`` (and, with ``keep_state``, the position and the unrounded
-    running values that the state table needs).
+    running values that the state table needs); columns named in ``carry``
+    are passed through unchanged.
     """
     keys = list(keys)
-    cols = list(dict.fromkeys([*keys, "s", "o", "h", "l", "c"]))
+    cols = list(dict.fromkeys([*keys, "s", "o", "h", "l", "c", *carry]))
     positioned = S.with_positions(bars.select(*cols), keys, "s")
     positioned = positioned.withColumn("_k", F.col(S.POS))
-    return core(positioned, keys, params, keep_state=keep_state, block_cap=block_cap)
+    return core(positioned, keys, params, keep_state=keep_state, block_cap=block_cap,
+                carry=tuple(carry))
 
 
 def core(df: DataFrame, keys: list[str], params: IndicatorParams = DEFAULT,

@@ -85,6 +85,29 @@ def with_positions(df: DataFrame, keys: list[str], order: str = "s",
             .drop("_chunk", "_r", "_off"))
 
 
+def running_max_before(df: DataFrame, keys: list[str], order: list[str], value: str,
+                       name: str, chunk: Column) -> DataFrame:
+    """Add ``name``: the largest ``value`` among the rows of the same key that
+    come strictly before each row in ``order`` (NULL for the first).
+
+    ``chunk`` must not decrease along ``order``; the maximum is taken within
+    (key, chunk) by a window and combined with the maxima of the key's
+    earlier chunks from a small per-chunk table, so a key with many rows
+    spreads over many tasks.
+    """
+    v = df.withColumn("_chunk", chunk.cast("long"))
+    inside = (Window.partitionBy(*keys, "_chunk").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    v = cut(v.withColumn("_inside", F.max(value).over(inside)))
+    per_chunk = v.groupBy(*keys, "_chunk").agg(F.max(value).alias("_cmax"))
+    earlier = (Window.partitionBy(*keys).orderBy("_chunk")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    per_chunk = per_chunk.select(*keys, "_chunk", F.max("_cmax").over(earlier).alias("_before"))
+    return (v.join(per_chunk, [*keys, "_chunk"])
+            .withColumn(name, F.greatest(F.col("_inside"), F.col("_before")))
+            .drop("_chunk", "_inside", "_before"))
+
+
 def with_blocks(df: DataFrame, block: int = BLOCK, pos: str = POS) -> DataFrame:
     """Add the block number and the offset within the block of a position."""
     return (df.withColumn(BLK, F.floor(F.col(pos) / F.lit(block)).cast("long"))
