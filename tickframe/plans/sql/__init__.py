@@ -58,6 +58,11 @@ def oracles(symbol: str = "QZX", date: str = "2024-03-05", list_id: int = 1,
     full = project(table, TABLE_27)
     summary = load("daily_summary")
     daily = load("daily_open_close")
+    decoded = load("decoded_events")
+    checked = load("checked_events").replace("{decoded}", decoded)
+    feed_series = load("feed_series").replace("{checked}", checked)
+    accepted_feed = project(checked, "s, o, h, l, c, sym, conn_id, seq, received_at",
+                            "WHERE reject_reason IS NULL")
     out = {
         "clean_bars": load("clean_bars"),
         "indicator_table": full,
@@ -149,6 +154,21 @@ def oracles(symbol: str = "QZX", date: str = "2024-03-05", list_id: int = 1,
                 load("accepted_bars"))),
         "stream_warmup": load("warmup_release"),
         "stream_late_bars": load("stream_flags"),
+        "decode_frames": decoded,
+        "drop_control_frames": project(decoded, "*", "WHERE NOT (sym IS NULL AND s IS NULL)"),
+        "reject_bad_bars": project(checked, "conn_id, seq, pos, s, o, h, l, c, sym, reject_reason"),
+        "frames_backfill": accepted_feed,
+        "feed_ingest": accepted_feed,
+        "feed_quality_report": load("feed_quality").replace("{decoded}", decoded),
+        "live_feed_indicators": project(indicators_over(feed_series), TABLE_27,
+                                        "WHERE sym IN (SELECT sym FROM ({}) x GROUP BY sym "
+                                        "HAVING count(*) >= 29)".format(feed_series)),
+        "append_bars": (
+            "SELECT timezone('UTC', s) AS s, o, h, l, c, sym, batch_id, "
+            "timezone('UTC', landed_at) AS landed_at, CAST(NULL AS BIGINT) AS conn_id, "
+            "CAST(NULL AS BIGINT) AS seq, CAST(NULL AS TIMESTAMP) AS received_at FROM raw_bars "
+            "UNION ALL SELECT s, o, h, l, c, sym, CAST(NULL AS BIGINT), CAST(NULL AS TIMESTAMP), "
+            f"conn_id, seq, received_at FROM ({accepted_feed}) f"),
         "symbol_coverage": load("symbol_coverage"),
     }
     return out
