@@ -154,6 +154,7 @@ def oracles(symbol: str = "QZX", date: str = "2024-03-05", list_id: int = 1,
                 load("accepted_bars"))),
         "stream_warmup": load("warmup_release"),
         "stream_late_bars": load("stream_flags"),
+        "indicator_state": load("indicator_state").replace("{table}", table),
         "decode_frames": decoded,
         "drop_control_frames": project(decoded, "*", "WHERE NOT (sym IS NULL AND s IS NULL)"),
         "reject_bad_bars": project(checked, "conn_id, seq, pos, s, o, h, l, c, sym, reject_reason"),

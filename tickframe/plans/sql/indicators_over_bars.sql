@@ -54,6 +54,7 @@ v AS (
            round_even(rec.e26 * 1000, 0) / 1000 AS EMA26,
            round_even(rec.z * 1000, 0) / 1000 AS Sig9,
            rec.sg, rec.sl, rec.atr, rec.tr14, rec.p14, rec.n14,
+           rec.e12 AS y_ema12, rec.e26 AS y_ema26, rec.z AS y_sig9,
            (1 - pow(13.0 / 14, g.i + 1)) / (1 - 13.0 / 14) AS wsum
     FROM g JOIN rec ON rec.sym = g.sym AND rec.i = g.i
 ),
@@ -95,5 +96,6 @@ SELECT y.s, y.o, y.h, y.l, y.c, y.sym, EMA12, EMA26, EMA12 - EMA26 AS MACD, Sig9
        tr14 AS TR14, p14 AS PDMI14, n14 AS NDMI14, PDI14, NDI14, DI14Diff, DI14Sum, DX,
        adxr.adx AS ADX,
        y.i, CASE WHEN y.i >= 19 THEN sma END AS sma20, CASE WHEN y.i >= 19 THEN sd END AS sd20,
-       avg_gain, avg_loss, pc, ph, pl, chg AS change, gain, loss, pdm, ndm
+       avg_gain, avg_loss, pc, ph, pl, chg AS change, gain, loss, pdm, ndm,
+       y_ema12, y_ema26, y_sig9
 FROM y LEFT JOIN adxr ON adxr.sym = y.sym AND adxr.i = y.i
