@@ -45,9 +45,27 @@ def project(sql: str, columns: str, where: str = "") -> str:
     return f"SELECT {columns} FROM ({sql}) q {where}"
 
 
-def clean_bars_of_list(list_id: int) -> str:
-    return (f"SELECT * FROM ({load('clean_bars')}) cb WHERE sym IN "
-            f"(SELECT sym FROM watchlist WHERE removed_at IS NULL AND list_id = {int(list_id)})")
+RESTARTED = ("EMA12", "EMA26", "MACD", "Sig9", "Diff", "RSI", "RSIOVERLINE", "ATR")
+
+
+def lookback() -> str:
+    """Indicator rows of the accepted series, with the averages of every batch
+    after warm-up recomputed over that batch's short window only."""
+    accepted = load("accepted_bars")
+    full = indicators_over(f"SELECT s, o, h, l, c, sym FROM ({accepted}) ab")
+    windows = load("lookback_windows").replace("{accepted}", accepted)
+    restarted = indicators_over(windows)
+    cols = []
+    for c in TABLE_27.split(", "):
+        if c in RESTARTED:
+            cols.append(f"CASE WHEN r.sym IS NOT NULL THEN r.{c} ELSE f.{c} END AS {c}")
+        else:
+            cols.append(f"f.{c}")
+    return (f"SELECT {', '.join(cols)} FROM ({full}) f "
+            f"JOIN ({accepted}) x ON x.sym = f.sym AND x.s = f.s "
+            f"LEFT JOIN ({restarted}) r ON r.sym = f.sym || '|' || CAST(x.batch_id AS VARCHAR) "
+            f"AND r.s = f.s "
+            f"WHERE f.sym IN (SELECT sym FROM ({accepted}) y GROUP BY sym HAVING count(*) >= 29)")
 
 
 def oracles(symbol: str = "QZX", date: str = "2024-03-05", list_id: int = 1,
@@ -155,6 +173,7 @@ def oracles(symbol: str = "QZX", date: str = "2024-03-05", list_id: int = 1,
         "stream_warmup": load("warmup_release"),
         "stream_late_bars": load("stream_flags"),
         "indicator_state": load("indicator_state").replace("{table}", table),
+        "lookback_indicators": lookback(),
         "decode_frames": decoded,
         "drop_control_frames": project(decoded, "*", "WHERE NOT (sym IS NULL AND s IS NULL)"),
         "reject_bad_bars": project(checked, "conn_id, seq, pos, s, o, h, l, c, sym, reject_reason"),
