@@ -1,5 +1,5 @@
 """Column-level helpers shared by the operators."""
 
-from tickframe.functions.scalar import is_finite, positive_part, r3, ratio, utc_date
+from tickframe.functions.scalar import is_finite, r3, ratio, utc_date
 
-__all__ = ["is_finite", "positive_part", "r3", "ratio", "utc_date"]
+__all__ = ["is_finite", "r3", "ratio", "utc_date"]

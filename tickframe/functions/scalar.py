@@ -30,10 +30,6 @@ def is_finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(INF))
 
 
-def positive_part(x: Column) -> Column:
-    return F.when(x > F.lit(0.0), x).otherwise(F.lit(0.0))
-
-
 def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp in UTC (the session zone is UTC)."""
     return F.to_date(ts)

@@ -36,10 +36,6 @@ HALO = 19
 POS, BLK, OFF, HALO_FLAG = "_i", "_blk", "_j", "_halo"
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's checkpoint folder and cut its lineage.
 
