@@ -41,9 +41,9 @@ def cut(df: DataFrame) -> DataFrame:
 
     Used where several branches of a plan read the same intermediate (block
     ends, per-key guards and the rows themselves): without it each branch
-    would recompute the shuffles below.  The checkpoint keeps the output
-    partitioning, so later windows and joins on the same keys add no shuffle,
-    and a lost executor costs a re-read instead of a recomputation.
+    would recompute the shuffles below, and a lost executor costs a re-read
+    instead of a recomputation.  The checkpointed rows do not advertise their
+    partitioning, so a later window or join on the same keys shuffles again.
     """
     from tickframe.session import work_root
 
