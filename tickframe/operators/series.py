@@ -51,6 +51,25 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def cut_bucketed(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Like ``cut``, for rows that later windows and joins need clustered on
+    ``keys``: they are written as a table bucketed on ``keys`` in the work
+    folder, so reading it back tells Spark how the rows are partitioned and
+    the next window or join on ``keys`` runs without another shuffle.
+    """
+    import uuid
+
+    from tickframe.session import work_root
+
+    spark = df.sparkSession
+    name = f"tickframe_rows_{uuid.uuid4().hex}"
+    path = f"{work_root(spark).rstrip('/')}/bucketed/{name}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.write.mode("errorifexists").format("parquet").option("path", path)
+     .bucketBy(buckets, *keys).saveAsTable(name))
+    return spark.table(name)
+
+
 CHUNK_SECONDS = 86_400
 
 
@@ -218,7 +237,7 @@ def run_recurrences(df: DataFrame, keys: list[str], recs: list[Recurrence], bloc
     ``extra`` is an optional per-key table joined onto the small carry table,
     so that it reaches the rows in the same join as the carries.
     """
-    with_local = cut(add_locals(df, keys, recs))
+    with_local = cut_bucketed(add_locals(df, keys, recs), [*keys, BLK])
     carries = block_carries(with_local, keys, recs, block, initial)
     if extra is not None:
         carries = carries.join(extra, keys, "left")
