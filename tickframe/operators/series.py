@@ -65,7 +65,9 @@ def cut_bucketed(df: DataFrame, keys: list[str]) -> DataFrame:
     name = f"tickframe_rows_{uuid.uuid4().hex}"
     path = f"{work_root(spark).rstrip('/')}/bucketed/{name}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Small row groups keep each concurrent writer's buffer small.
     (df.write.mode("errorifexists").format("parquet").option("path", path)
+     .option("parquet.block.size", str(8 * 1024 * 1024))
      .bucketBy(buckets, *keys).saveAsTable(name))
     return spark.table(name)
 

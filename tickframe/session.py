@@ -19,10 +19,16 @@ OUTPUT_DIR_CONF = "spark.tickframe.outputDir"
 
 
 def build_session(master: str = "local[*]", app: str = "tickframe",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Session with the settings the jobs assume: UTC, ANSI, AQE on, no UI."""
+                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
+    """Session with the settings the jobs assume: UTC, ANSI, AQE on, no UI.
+
+    ``driver_memory`` applies when this call starts the JVM (in local mode
+    the driver's heap is the executors' heap).
+    """
     builder = (
         SparkSession.builder.master(master).appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
