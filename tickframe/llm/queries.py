@@ -2,11 +2,96 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickframe.llm.contamination import benchmark_hits, contaminated
+from tickframe.llm.licenses import find_licenses, license_digest
+from tickframe.llm.lines import drop_repeated_lines
+from tickframe.llm.packing import pack
+from tickframe.llm.pages import extract_main_text
+from tickframe.llm.quality import judge
+from tickframe.llm.sharding import assign_shards
 from tickframe.llm.similar import similar_groups
+from tickframe.llm.tokenfiles import token_file_index, write_token_files
+from tickframe.session import run_dir
+
+SHARD_BYTES = 64 << 20
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/documents.parquet")
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, lengths = batch.column("ids").to_pylist(), batch.column("length").to_pylist()
+        sums = [zlib.crc32(np.frombuffer(i, f"<u{len(i) // n}").astype("<u4").tobytes()) for i, n in zip(ids, lengths, strict=True)]
+        yield batch.drop_columns(["ids"]).append_column("ids_crc32", pa.array(sums, pa.int64()))
+
+
+def piece_digest(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with the checksum of their ids, as 32-bit integers, in place of the ids."""
+    return pieces.select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids").mapInArrow(
+        _checksums, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids_crc32 long")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in training sequences of 2048 tokens, sources in even proportion."""
+    return piece_digest(pack(_documents(spark, data_dir), _tokenizer("word_bpe_49k.json"), end_id=1))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names or is released under."""
+    return license_digest(find_licenses(_documents(spark, data_dir)))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents written as bit-packed token files, and the files' index read back."""
+    path = run_dir(spark, "token_files", data_dir)
+    write_token_files(_documents(spark, data_dir), path, _tokenizer("byte_bpe_50k.json"), end_id=0)
+    return token_file_index(spark, path)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document, none over ``SHARD_BYTES``."""
+    return assign_shards(_documents(spark, data_dir), SHARD_BYTES).select("doc_id", "text_bytes", "shard_bits", "shard")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-copies of every document."""
-    return similar_groups(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return similar_groups(_documents(spark, data_dir))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document, and whether it is kept."""
+    return judge(_documents(spark, data_dir)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "character_divergence", "word_divergence")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, without later copies of runs of lines."""
+    return drop_repeated_lines(_documents(spark, data_dir))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document occurs in benchmark texts, and in which."""
+    found = benchmark_hits(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), contaminated().alias("contaminated"))
