@@ -16,6 +16,7 @@ from tickframe.llm.licenses import find_licenses, license_digest
 from tickframe.llm.lines import drop_repeated_lines
 from tickframe.llm.packing import pack
 from tickframe.llm.pages import extract_main_text
+from tickframe.llm.passages import remove_repeated_spans
 from tickframe.llm.quality import judge
 from tickframe.llm.sharding import assign_shards
 from tickframe.llm.similar import similar_groups
@@ -80,6 +81,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "character_divergence", "word_divergence")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur elsewhere."""
+    return remove_repeated_spans(_documents(spark, data_dir)).select(
+        "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))

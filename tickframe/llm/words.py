@@ -34,7 +34,7 @@ _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
 
-def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd multiplier and of its inverse modulo 2**64, n of each."""
     global _powers, _inverses
     if len(_powers) < n:
@@ -84,7 +84,7 @@ def hashed_words(texts: pa.Array, kind: np.ndarray = PLAIN) -> Iterator[tuple[in
         cut[edges] = True
         starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | cut[:-1]))
         ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | cut[1:]))
-        powers, inverses = _tables(max(len(values), 1))
+        powers, inverses = tables(max(len(values), 1))
         sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * powers[: len(values)], out=sums[1:])
         hashes = mix((sums[ends + 1] - sums[starts]) * inverses[starts])
