@@ -156,3 +156,66 @@ def late_or_repeated(raw: DataFrame, chunk_batches: int = 1024) -> DataFrame:
 def append_by_name(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Union by column name, keeping every row; absent columns become NULL."""
     return stored.unionByName(new, allowMissingColumns=True)
+
+
+def vwap_bars(trades: DataFrame, width_seconds: int = 60) -> DataFrame:
+    """Bars from trades with the size-weighted mean price and each venue's volume.
+
+    A size that is missing or not above 0 counts as 0; ``vwap`` is NULL and
+    ``venues`` empty for a bar without volume.
+    """
+    size = F.when(F.col("size") > 0, F.col("size")).otherwise(F.lit(0))
+    t = (valid_trades(trades)
+         .select("sym", "trade_id", "ts", "price", size.alias("size"), "venue_id")
+         .withColumn("s", bucket_start(F.col("ts"), width_seconds))
+         .dropDuplicates(["sym", "s", "trade_id"]))
+    by_venue = t.groupBy("sym", "s", "venue_id").agg(
+        F.min(F.struct("ts", "trade_id", "price")).alias("first"), F.max(F.struct("ts", "trade_id", "price")).alias("last"),
+        F.max("price").alias("h"), F.min("price").alias("l"), F.sum("size").alias("volume"),
+        F.sum(F.col("price") * F.col("size")).alias("value"), F.count(F.lit(1)).alias("n"))
+    venue = F.when(F.col("volume") > 0, F.struct("venue_id", "volume"))
+    bars = by_venue.groupBy("sym", "s").agg(
+        F.min("first")["price"].alias("o"), F.max("h").alias("h"), F.min("l").alias("l"), F.max("last")["price"].alias("c"),
+        F.sum("volume").alias("volume"), F.sum("n").alias("n_trades"), F.sum("value").alias("value"),
+        F.sort_array(F.collect_list(venue)).alias("_venues"))
+    share = lambda v: F.struct(v["venue_id"].alias("venue_id"), v["volume"].alias("volume"),
+                               (v["volume"] / F.col("volume")).alias("share"))
+    return bars.select("sym", "s", "o", "h", "l", "c", "volume", "n_trades",
+                       F.when(F.col("volume") > 0, F.col("value") / F.col("volume")).alias("vwap"),
+                       F.transform("_venues", share).alias("venues"))
+
+
+def intraday_returns(bars: DataFrame) -> DataFrame:
+    """Open-to-close return and realised volatility per symbol and UTC day of clean bars."""
+    day = bars.withColumn("date", F.to_date("s"))
+    before = F.lag("c").over(Window.partitionBy("sym", "date").orderBy("s"))
+    step = F.when((F.col("c") > 0) & (F.col("_before") > 0), F.log(F.col("c") / F.col("_before")))
+    days = day.withColumn("_before", before).withColumn("_step", step).groupBy("sym", "date").agg(
+        F.min_by("o", "s").alias("open"), F.max_by("c", "s").alias("close"),
+        F.sqrt(F.sum(F.col("_step") * F.col("_step"))).alias("realised_vol"), F.count("_step").alias("n_returns"))
+    change = F.when((F.col("open") > 0) & (F.col("close") > 0), F.col("close") / F.col("open") - 1)
+    return days.select("sym", "date", "open", "close", change.alias("day_return"), "realised_vol", "n_returns")
+
+
+def signal_crossings(indicators: DataFrame) -> DataFrame:
+    """Bars whose MACD crosses its signal line or whose RSI changes zone.
+
+    Each (symbol, day) is looked at by itself, with the side and zone that the
+    symbol's earlier days ended on.
+    """
+    gap = F.round(F.col("MACD") - F.col("Sig9"), 3)
+    rows = indicators.select("sym", "s", "c", "MACD", "Sig9", "RSI", F.coalesce("RSIOVERLINE", F.lit(0)).cast("int").alias("zone"),
+                             F.when(gap > 0, 1).when(gap < 0, -1).alias("_side"), F.to_date("s").alias("_date"))
+    ends = rows.groupBy("sym", "_date").agg(F.max_by("_side", F.when(F.col("_side").isNotNull(), F.col("s"))).alias("_side"),
+                                            F.max_by("zone", "s").alias("_zone"))
+    earlier = Window.partitionBy("sym").orderBy("_date").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select("sym", "_date", F.last("_side", ignorenulls=True).over(earlier).alias("_day_side"),
+                       F.last("_zone").over(earlier).alias("_day_zone"))
+    before = Window.partitionBy("sym", "_date").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.join(ends, ["sym", "_date"]).withColumns({
+        "_was": F.coalesce(F.last("_side", ignorenulls=True).over(before), "_day_side"),
+        "zone_before": F.coalesce(F.last("zone").over(before), "_day_zone")})
+    cross = F.when((F.col("_was") < 0) & (F.col("_side") > 0), "up").when((F.col("_was") > 0) & (F.col("_side") < 0), "down")
+    return rows.withColumn("macd_cross", cross).where(
+        F.col("zone_before").isNotNull() & (F.col("macd_cross").isNotNull() | (F.col("zone") != F.col("zone_before")))
+    ).select("sym", "s", "c", "MACD", "Sig9", "macd_cross", "RSI", "zone_before", "zone")

@@ -118,6 +118,8 @@ def core(df: DataFrame, keys: list[str], params: IndicatorParams = DEFAULT,
     block = S.block_size_for(decays, cap=block_cap)
     if block <= 2 * n + 1:
         raise ValueError("periods too long for the block size")
+    if p.bands > block:
+        raise ValueError(f"bands of {p.bands} bars don't fit blocks of {block}")
     halo = max(p.bands - 1, 1)
     i = F.col(S.POS)
 

@@ -81,7 +81,8 @@ def raw_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = B.raw_with_disposition(raw)
     marked = cut(marked)
     kept = marked.where(F.col("reason").isNull()).drop("reason")
-    ST.write_table(kept.withColumn("date", F.to_date("s")), f"{out}/bars",
+    # Few files per date: rows are brought together by date, large dates in several parts.
+    ST.write_table(kept.withColumn("date", F.to_date("s")).hint("rebalance", "date"), f"{out}/bars",
                    partition_by=["date"])
     ST.write_table(marked.where(F.col("reason").isNotNull()), f"{out}/quarantine")
     return (spark.read.parquet(f"{out}/bars")
@@ -428,3 +429,18 @@ def append_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.append_by_name(stored, new).select(
         "s", "o", "h", "l", "c", "sym", "batch_id", "landed_at", "conn_id", "seq", "received_at")
 
+
+
+def vwap_bars(spark: SparkSession, data_dir: str, width_seconds: int = 60) -> DataFrame:
+    """One-minute bars from trades with the volume-weighted price and venue shares."""
+    return B.vwap_bars(read(spark, data_dir, "trades"), width_seconds)
+
+
+def intraday_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open-to-close return and realised volatility per symbol and day."""
+    return B.intraday_returns(clean_bars(spark, data_dir))
+
+
+def signal_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars where MACD crosses its signal or RSI enters or leaves a zone."""
+    return B.signal_crossings(indicator_frame(spark, data_dir))

@@ -41,16 +41,22 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
 
 
 def write_once(df: DataFrame, path: str) -> bool:
-    """Write ``df`` to ``path`` unless a committed write is already there.
+    """Write ``df`` to ``path`` unless that folder is already there.
 
-    A rerun of the same step (a replayed micro-batch, a resumed day) finds
-    the committed output and leaves it; an interrupted write left no
-    committed files, so the rerun adds them.  Nothing is deleted.
+    Each attempt writes to a folder of its own beside ``path``, under a name
+    that readers skip, and is renamed once complete.  So ``path`` is always
+    whole: a rerun of the same step (a replayed micro-batch, a resumed day)
+    leaves it, and what an interrupted attempt wrote is never read.
     """
     spark = df.sparkSession
-    if exists(spark, f"{path}/_SUCCESS"):
+    if exists(spark, path):
         return False
-    df.write.mode("append").parquet(path)
+    parent = path.rstrip("/").rsplit("/", 1)[0]
+    attempt = f"{parent}/_attempt-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(attempt)
+    fs, source = _fs(spark, attempt)
+    if not fs.rename(source, _fs(spark, path)[1]):
+        raise RuntimeError(f"could not move a finished write to {path}")
     return True
 
 
