@@ -28,7 +28,7 @@ from tickframe.llm.words import PLAIN, hashed_words, mix, shingles
 
 ORDERS = 4
 FILTERS = 40
-BLOCK = 256
+BLOCK = 1024
 
 _FACTORS = mix(np.arange(1, ORDERS * FILTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -119,19 +119,19 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
     groups = components(links)
 
-    # buckets whose other texts fell into different groups: compare those with each other
+    # buckets whose other texts fell into different groups: compare each text outside the
+    # group with the smallest id, often the bucket's largest, with all the others
     placed = buckets.join(groups, buckets.id == groups.node, "left").select(
         "key", "id", F.coalesce("component", "id").alias("grp"))
     mixed = (placed.groupBy("key")
              .agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.count("*").alias("size"),
                   F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"))
-             .where("low != high").groupBy("size", "members").agg(F.min("key").alias("key")))
-    blocks = (placed.join(mixed.select("key", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")), "key")
+             .where("low != high").groupBy("size", "members").agg(F.min("key").alias("key"), F.min("low").alias("low")))
+    blocks = (placed.join(mixed.select("key", "low", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")), "key")
               .withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int")))
-    first = blocks.select("key", "id", "grp", F.lit(0).alias("side"), F.col("own").alias("i"),
-                          F.explode(F.sequence("own", F.col("blocks") - 1)).alias("j"))
-    second = blocks.select("key", "id", "grp", F.lit(1).alias("side"), F.explode(F.sequence(F.lit(0), "own")).alias("i"),
-                           F.col("own").alias("j"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    first = blocks.where("grp != low").select("key", "id", "grp", F.lit(0).alias("side"), F.col("own").alias("i"), F.explode(every).alias("j"))
+    second = blocks.select("key", "id", "grp", F.lit(1).alias("side"), F.explode(every).alias("i"), F.col("own").alias("j"))
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         left, right = block[block.side == 0], block[block.side == 1]
@@ -139,7 +139,7 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
     more = (first.union(second).join(sets, "id").groupBy("key", "i", "j")
             .applyInPandas(compare, "a long, b long"))
-    groups = components(links.union(more))
+    groups = components(stored(links.union(more)))
 
     members = sketch.where("n > 0").join(same.select("content", "n", "rep"), ["content", "n"]).join(
         groups, F.col("rep") == groups.node, "left").select("id", "n", F.coalesce("component", "rep").alias("component"))
