@@ -22,13 +22,13 @@ def expected(texts, least):
         for a in range(len(lines)):
             for b in range(a, len(lines)):
                 run = lines[a : b + 1]
-                if sum(len(x.split()) for x in run) >= least and seen[tuple(run)] < (d, a):
+                if sum(len(x.strip()) for x in run) >= least and seen[tuple(run)] < (d, a):
                     gone.update(range(a, b + 1))
         out.append("\n".join(x for i, x in enumerate(lines) if i not in gone))
     return list(enumerate(out))
 
 
-@pytest.mark.parametrize("least", [1, 4, 10])
+@pytest.mark.parametrize("least", [1, 5, 20])
 def test_lines_equal_search_of_all_runs(documents, least):
     rng = random.Random(least)
     pool = ["", " ", "a", "b", "c d", "e f g", "h i j k l", "m n o p q r s t u v w"]
@@ -42,7 +42,7 @@ def test_lines_equal_search_of_all_runs(documents, least):
 
 
 def test_rows_without_id_and_repeated_rows_stay(spark):
-    line = "one two three four five six seven eight nine ten"
+    line = "one two three four five six seven eight nine ten eleven twelve"
     rows = [(None, line), (None, line), (1, line), (1, line), (2, line)]
     found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(map(repr, (tuple(r) for r in found.collect()))) == sorted(map(repr, [*rows[:4], (2, "")]))

@@ -24,25 +24,26 @@ def _repeated(runs: DataFrame) -> DataFrame:
     return runs.join(names.where("copies > 1").drop("copies"), "name")
 
 
-def repeated_lines(documents: DataFrame, min_words: int = 10) -> DataFrame:
-    """(doc, line) of every line inside a run of ``min_words`` words or more that also
-    begins earlier: in a document with a smaller id, or further up."""
+def repeated_lines(documents: DataFrame, min_chars: int = 60) -> DataFrame:
+    """(doc, line) of every line inside a run of ``min_chars`` characters or more that also
+    begins earlier: in a document with a smaller id, or further up. White space around a
+    line doesn't count as characters."""
     lines = documents.where("doc_id is not null and text is not null").select(
-        F.col("doc_id").alias("doc"), F.posexplode(F.split("text", "\n", -1)).alias("line", "words")).select(
-        "doc", "line", F.xxhash64("words").alias("name"),
-        F.regexp_count("words", F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("n"))
+        F.col("doc_id").alias("doc"), F.posexplode(F.split("text", "\n", -1)).alias("line", "text")).select(
+        "doc", "line", F.xxhash64("text").alias("name"),
+        F.length(F.trim("text", F.lit(_BLANKS))).cast("long").alias("n"))
     lines = lines.repartition("doc").dropDuplicates(["doc", "line"])
     until = F.sum("n").over(Window.partitionBy("doc").orderBy("line"))
     lines = lines.select("doc", "line", "name", until.alias("after"), (until - F.col("n")).alias("before"))
-    # the shortest runs with enough words from each line on, and up to each line: together
-    # they cover exactly the lines of all runs with enough words
-    ahead = Window.partitionBy("doc").orderBy("before").rangeBetween(0, min_words - 1)
-    back = Window.partitionBy("doc").orderBy("after").rangeBetween(1 - min_words, 0)
+    # the shortest runs with enough characters from each line on, and up to each line: together
+    # they cover exactly the lines of all runs that are long enough
+    ahead = Window.partitionBy("doc").orderBy("before").rangeBetween(0, min_chars - 1)
+    back = Window.partitionBy("doc").orderBy("after").rangeBetween(1 - min_chars, 0)
     lines = stored(lines.select(
         "doc", "line", "name", "before", "after", F.max("line").over(ahead).alias("to"),
         F.max("after").over(ahead).alias("reached"), F.min("line").over(back).alias("from")))
-    wanted = (lines.where(F.col("reached") - F.col("before") >= min_words).select("doc", F.col("line").alias("a"), F.col("to").alias("b"))
-              .union(lines.where(F.col("after") >= min_words).select("doc", "from", "line")).where("a <= b").distinct())
+    wanted = (lines.where(F.col("reached") - F.col("before") >= min_chars).select("doc", F.col("line").alias("a"), F.col("to").alias("b"))
+              .union(lines.where(F.col("after") >= min_chars).select("doc", "from", "line")).where("a <= b").distinct())
 
     longest = wanted.agg(F.max(F.col("b") - F.col("a") + 1)).first()[0] or 0
     named = stored(_repeated(lines.select("doc", F.col("line").alias("a"), "name")).select("doc", "a", "name"))
@@ -65,13 +66,13 @@ def repeated_lines(documents: DataFrame, min_words: int = 10) -> DataFrame:
     return reduce(DataFrame.union, found).distinct()
 
 
-def drop_repeated_lines(documents: DataFrame, min_words: int = 10) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, min_chars: int = 60) -> DataFrame:
     """``documents`` (doc_id, text, ...) without the later copies of repeated line runs.
 
     All rows and columns stay; texts lose whole lines and may become empty. Rows with a
-    null doc_id or text stay as they are. Runs with fewer than ``min_words`` words stay.
+    null doc_id or text stay as they are. Runs with fewer than ``min_chars`` characters stay.
     """
-    removed = repeated_lines(documents, min_words).groupBy("doc").agg(F.collect_set("line").alias("_removed_lines"))
+    removed = repeated_lines(documents, min_chars).groupBy("doc").agg(F.collect_set("line").alias("_removed_lines"))
     lines = F.split("text", "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_removed_lines")
     joined = documents.join(removed, documents.doc_id == removed.doc, "left")
