@@ -1,21 +1,33 @@
 """Token ids of whole texts with the tokenizers library, each distinct word encoded once.
 
-Byte-pair vocabularies never merge across the start of white space, so a text's ids are
-those of its chunks (white space, then the word after it) in order. A worker process
-keeps the ids of chunks it has seen, up to ``KEPT_CHUNKS``; beyond that it starts anew.
+Byte-pair vocabularies never merge across the start of white space, nor from a letter to
+an ASCII mark, so a text's ids are those of its chunks in order: white space and the word
+after it, then the marks. A worker process keeps the ids of chunks it has seen, up to
+``KEPT_CHUNKS``; beyond that it starts anew.
 """
 
 from __future__ import annotations
 
+import json
 import re
+from array import array
 from pathlib import Path
 
-import numpy as np
-
-KEPT_CHUNKS = 1_000_000
+KEPT_CHUNKS = 2_000_000
 #: White space as the vocabularies' split patterns understand it
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_WORD = rf"(?:[^\W_]+(?=[!-/:-@\[-`{{-~{_SPACE}]|\Z)|[^{_SPACE}]+)"
+_CHUNK = re.compile(rf"[{_SPACE}]*{_WORD}|[{_SPACE}]+")
+#: Chunks that are one word of Latin letters; only normalisation to lower case changes them
+_PLAIN = re.compile("[ \n]?[A-Za-zß-öø-ÿ]+")
+
+
+def _spelling() -> dict[int, str]:
+    """How byte-level vocabularies write bytes: printable ones as themselves, the rest
+    as the characters from 256 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
 class Encoder:
@@ -29,18 +41,41 @@ class Encoder:
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.width = id_width(self.vocabulary)
         self.kept: dict[str, bytes] = {}
+        self.letter = "H" if self.width == 2 else "I"
+        parts = json.loads(definition)
+        kinds = lambda part: [p["type"] for p in part.get("normalizers", part.get("pretokenizers", [part]))] if part else []
+        before, split = kinds(parts["normalizer"]), kinds(parts["pre_tokenizer"])
+        #: Plain words may go straight to the merge table, without alignment to the text
+        self.direct = parts["model"]["type"] == "BPE" and split[-1:] == ["ByteLevel"] and (
+            (before == [] and split == ["ByteLevel"] and not parts["pre_tokenizer"]["add_prefix_space"])
+            or (before == ["NFC", "Replace", "Lowercase"] and split == ["Split", "ByteLevel"]))
+        self.lower = "Lowercase" in before
+        #: Vocabularies in lower case drop white space, so their chunks need none
+        self.chunk = re.compile(_WORD) if self.direct and self.lower else _CHUNK
+        self.model, self.spelling = self.tokenizer.model, _spelling()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null texts have none."""
-        chunks = [_CHUNK.findall(t) if t else [] for t in texts]
+        chunks = [self.chunk.findall(t) if t else [] for t in texts]
         if len(self.kept) > KEPT_CHUNKS:
             self.kept.clear()
         kept = self.kept
         new = list({c for text in chunks for c in text if c not in kept})
+        if self.direct:
+            for chunk in filter(_PLAIN.fullmatch, new):
+                if self.lower:
+                    piece = chunk.lower()
+                elif chunk[0] == "\n":
+                    continue
+                else:
+                    piece = chunk
+                piece = piece.encode().decode("latin-1").translate(self.spelling)
+                kept[chunk] = array(self.letter, [t.id for t in self.model.tokenize(piece)]).tobytes()
+            new = [c for c in new if c not in kept]
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
             for chunk, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                kept[chunk] = np.array(found.ids, f"<u{self.width}").tobytes()
+                kept[chunk] = array(self.letter, found.ids).tobytes()
         return [b"".join(map(kept.__getitem__, text)) for text in chunks]
 
 

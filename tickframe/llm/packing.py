@@ -56,8 +56,9 @@ def pack(documents: DataFrame, tokenizer_file: str, end_id: int, length: int = 2
         documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text")
         .mapInArrow(_encoded(definition, end_id), "doc_id long, source string, doc_tokens long, ids binary")
         .withColumn("row", F.monotonically_increasing_id()))
-    queue = tokens.select("row", F.coalesce("source", F.lit("")).alias("queue"), F.col("doc_tokens").alias("n"),
-                          F.xxhash64("doc_id").alias("turn"))
+    # the layout needs lengths alone, so the ids are read once more only
+    queue = stored(tokens.select("row", F.coalesce("source", F.lit("")).alias("queue"), F.col("doc_tokens").alias("n"),
+                                 F.xxhash64("doc_id").alias("turn")))
 
     rows, total = queue.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     cells = max(1, rows // CELL_DOCUMENTS)
