@@ -38,7 +38,9 @@ def measures(documents: DataFrame) -> DataFrame:
     of the language, then all others; null for other languages). Null texts count as empty.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    classes = F.translate(text, "".join(_CLASSES.values()), "".join(k * len(v) for k, v in _CLASSES.items()))
+    # letters go first: translating only the rest is much cheaper
+    rest = F.regexp_replace(text, "[^" + "".join(f"\\x{ord(c):02x}" for v in _CLASSES.values() for c in v) + "]+", "")
+    classes = F.translate(rest, "".join(_CLASSES.values()), "".join(k * len(v) for k, v in _CLASSES.items()))
     frame = documents.withColumns({"_text": text, "_classes": classes, "_trimmed": F.trim(text, F.lit(_SPACE))})
     frame = frame.withColumns({
         "_words": F.when(F.col("_trimmed") == "", F.array().cast("array<string>")).otherwise(
