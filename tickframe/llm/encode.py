@@ -60,7 +60,7 @@ class Encoder:
         if len(self.kept) > KEPT_CHUNKS:
             self.kept.clear()
         kept = self.kept
-        new = list({c for text in chunks for c in text if c not in kept})
+        new = list(set().union(*chunks).difference(kept))
         if self.direct:
             for chunk in filter(_PLAIN.fullmatch, new):
                 if self.lower:
