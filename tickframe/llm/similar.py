@@ -90,6 +90,23 @@ def _links(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> pd.DataFram
     return found.drop_duplicates(["a", "g"])[["a", "b"]]
 
 
+def _cells(placed: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Which buckets are compared together: key, low, cell and its number of blocks.
+
+    The buckets around one group (``low``) often hold the same texts again and again. They
+    are merged, so that each text is sent once, unless that takes more comparisons."""
+    held = placed.join(mixed, "key")
+    outside = F.count_if(F.col("grp") != F.col("low"))
+    apart = (held.groupBy("low", "key", "size").agg(outside.alias("outside"))
+             .groupBy("low").agg(F.sum(F.col("size") * F.col("outside")).alias("apart"), F.min("key").alias("first")))
+    merged = (held.select("low", "id", "grp").distinct()
+              .groupBy("low").agg(F.count("*").alias("texts"), outside.alias("outside"))
+              .join(apart, "low").where("texts * outside <= apart").select("low", "first", "texts"))
+    return mixed.join(merged, "low", "left").select(
+        "key", "low", F.coalesce("first", "key").alias("cell"),
+        F.ceil(F.coalesce("texts", "size") / BLOCK).cast("int").alias("blocks"))
+
+
 def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``id_col``, n_shingles, component_id.
@@ -127,7 +144,8 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
              .agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.count("*").alias("size"),
                   F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"))
              .where("low != high").groupBy("size", "members").agg(F.min("key").alias("key"), F.min("low").alias("low")))
-    blocks = (placed.join(mixed.select("key", "low", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")), "key")
+    cells = _cells(placed, stored(mixed.select("key", "low", "size")))
+    blocks = (placed.join(cells, "key").select(F.col("cell").alias("key"), "low", "id", "grp", "blocks").distinct()
               .withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int")))
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     first = blocks.where("grp != low").select("key", "id", "grp", F.lit(0).alias("side"), F.col("own").alias("i"), F.explode(every).alias("j"))
