@@ -69,16 +69,18 @@ def measures(documents: DataFrame) -> DataFrame:
     covered = F.aggregate(
         F.transform("_places", lambda p, i: F.least(F.lit(3), F.coalesce(F.get("_places", i + 1) - p, F.lit(3)))),
         F.lit(0), lambda total, x: total + x)
-    found = F.filter("_words", lambda w: F.array_contains("_common", w))
+    # one look-up per word in the set of all languages' words; other languages' words aren't counted below
+    found = F.filter("_words", lambda w: w.isin(sorted({w for v in COMMON_WORDS.values() for w in v})))
     frame = frame.withColumns({"n_repeat_words": F.coalesce(covered, F.lit(0)).cast("long"), "_found": found})
     words = F.transform("_common", lambda w: F.size("_found") - F.size(F.array_remove("_found", w)))
+    total = lambda counts: F.aggregate(counts, F.lit(0), lambda t, n: t + n)
     whole = F.greatest(F.col("_all"), F.lit(1))
     letters = F.col("_all") - sum((F.col("_counts")[i] for i in range(len(_CLASSES))), F.lit(0))
-    return frame.withColumns({
+    return frame.withColumn("_uses", words).withColumns({
         "character_shares": F.transform(F.concat("_counts", F.array(letters)), lambda c: c / whole),
-        "word_shares": F.transform(F.concat(words, F.array(F.size("_words") - F.size("_found"))),
-                                   lambda c: c / F.greatest(F.size("_words"), F.lit(1))),
-    }).drop("_words", "_counts", "_lines", "_all", "_runs", "_common", "_sorted", "_places", "_found")
+        "word_shares": F.transform(F.concat("_uses", F.array(F.col("n_words").cast("int") - total("_uses"))),
+                                   lambda c: c / F.greatest(F.col("n_words"), F.lit(1))),
+    }).drop("_words", "_counts", "_lines", "_all", "_runs", "_common", "_sorted", "_places", "_found", "_uses")
 
 
 def references(documents: DataFrame) -> DataFrame:
