@@ -40,6 +40,46 @@ LOOKAHEAD, CAUSAL = "lookahead", "causal"
 STATE_VALUE_COLUMNS = ["_y_ema12", "_y_ema26", "_y_sig9", "avg_gain", "avg_loss", "_y_gain", "_y_loss",
                        "_y_atr", "_y_tr14", "_y_pdmi14", "_y_ndmi14", "_y_adx"]
 
+#: What each column is computed from; names that are missing here come straight from the windows or recurrences.
+_READS = {
+    "i": {S.POS}, "pc": {"_pc"}, "ph": {"_ph"}, "pl": {"_pl"}, "change": {"c", "_pc"},
+    "gain": {"_gain"}, "loss": {"_loss"}, "pdm": {"_pdm"}, "ndm": {"_ndm"}, "sma20": {"_sma"}, "sd20": {"_sd"},
+    "BBandBasis": {"_sma"}, "BBandUp": {"BBandBasis", "_sd"}, "BBandDown": {"BBandBasis", "_sd"},
+    "EMA12": {"_y_ema12"}, "EMA26": {"_y_ema26"}, "MACD": {"EMA12", "EMA26"},
+    "_y_sig9": {"MACD"}, "Sig9": {"_y_sig9"}, "Diff": {"MACD", "Sig9"},
+    "avg_gain": {"_y_gain"}, "avg_loss": {"_y_loss"}, "RSI": {"avg_gain", "avg_loss"}, "RSIOVERLINE": {"RSI"},
+    "ATR": {"_y_atr"}, "TR14": {"_y_tr14"}, "PDMI14": {"_pdm", "_y_pdmi14"}, "NDMI14": {"_ndm", "_y_ndmi14"},
+    "PDI14": {"PDMI14", "TR14"}, "NDI14": {"NDMI14", "TR14"},
+    "DI14Diff": {"PDI14", "NDI14"}, "DI14Sum": {"PDI14", "NDI14"}, "DX": {"DI14Diff", "DI14Sum"},
+    "_y_adx": {"DX"}, "ADX": {"_y_adx"},
+}
+
+
+def _behind(columns: set[str]) -> set[str]:
+    """``columns`` and all that they are computed from."""
+    more = columns.union(*(_READS.get(c, set()) for c in columns))
+    return columns if more == columns else _behind(more)
+
+
+def _solve(df: DataFrame, keys: list[str], recurrences: list[S.Recurrence], block: int,
+           initial: DataFrame | None, wanted: set[str], kept: set[str],
+           extra: DataFrame | None = None) -> DataFrame:
+    """Run those recurrences that are ``wanted`` over rows that hold the ``kept`` columns.
+
+    All other columns become NULL, so that later expressions resolve; Spark prunes them.
+    """
+    names = [r.name for r in recurrences]
+    recurrences = [r for r in recurrences if r.name in wanted]
+    spare = [n for n in names if n not in wanted]
+    if recurrences:
+        places = {*keys, S.POS, S.BLK, S.OFF}
+        spare += [c for c in df.columns if c not in kept | places]
+        if initial is not None:
+            initial = initial.select(*keys, *[r.name for r in recurrences])
+        df = S.run_recurrences(df, keys, recurrences, block, initial=initial, extra=extra,
+                               columns=[c for c in df.columns if c in kept | places])
+    return df.withColumns({c: F.lit(None).cast("double") for c in spare})
+
 
 @dataclass(frozen=True)
 class IndicatorParams:
@@ -80,29 +120,36 @@ def _ema_term(x: Column, decay: float, seed_at: int) -> Column:
             .otherwise(F.lit(1.0 - decay) * x))
 
 
+def _settled(name: str) -> Column:
+    """A running value without floating-point noise, which would tip exact halves when rounded."""
+    return F.round(F.col(name), 11)
+
+
 def compute(bars: DataFrame, keys: list[str] | tuple[str, ...] = ("sym",),
             params: IndicatorParams = DEFAULT, keep_state: bool = False,
-            block_cap: int = S.BLOCK, carry: tuple[str, ...] = ()) -> DataFrame:
+            block_cap: int = S.BLOCK, carry: tuple[str, ...] = (),
+            columns: tuple[str, ...] | None = None) -> DataFrame:
     """Indicator table over ``bars`` (``s, o, h, l, c`` and ``keys``).
 
     Each distinct ``keys`` value is one series, ordered by ``s``; ``(keys, s)``
     must be unique.  Returns the 27 table columns plus any key columns other
     than ``sym`` (and, with ``keep_state``, the position and the unrounded
     running values that the state table needs); columns named in ``carry``
-    are passed through unchanged.
+    are passed through unchanged.  ``columns`` names the output columns instead;
+    only what they need is then computed.
     """
     keys = list(keys)
     cols = list(dict.fromkeys([*keys, "s", "o", "h", "l", "c", *carry]))
     positioned = S.with_positions(bars.select(*cols), keys, "s")
     positioned = positioned.withColumn("_k", F.col(S.POS))
     return core(positioned, keys, params, keep_state=keep_state, block_cap=block_cap,
-                carry=tuple(carry))
+                carry=tuple(carry), columns=columns)
 
 
 def core(df: DataFrame, keys: list[str], params: IndicatorParams = DEFAULT,
          initial: DataFrame | None = None, halo_rows: DataFrame | None = None,
          keep_state: bool = False, block_cap: int = S.BLOCK,
-         carry: tuple[str, ...] = ()) -> DataFrame:
+         carry: tuple[str, ...] = (), columns: tuple[str, ...] | None = None) -> DataFrame:
     """Indicators over a positioned frame.
 
     ``df`` has the bar columns, ``_i`` (position in the series) and ``_k``
@@ -111,6 +158,13 @@ def core(df: DataFrame, keys: list[str], params: IndicatorParams = DEFAULT,
     ``_k = 0`` and ``halo_rows`` the bars just before it, for continuing a
     series.  Columns named in ``carry`` are passed through to the output.
     """
+    if columns is None:
+        columns = [*INDICATOR_TABLE_COLUMNS, *[k for k in keys if k not in INDICATOR_TABLE_COLUMNS], *carry]
+        if keep_state:
+            # Building blocks of the table, for the per-symbol state.
+            columns += ["i", "pc", "ph", "pl", "sma20", "sd20", "change", "gain", "loss", "pdm", "ndm",
+                        *STATE_VALUE_COLUMNS]
+    wanted = _behind(set(columns))
     p = params
     n = p.dm_period
     decays = [p.ema_decay(p.fast), p.ema_decay(p.slow), p.ema_decay(p.signal),
@@ -122,6 +176,14 @@ def core(df: DataFrame, keys: list[str], params: IndicatorParams = DEFAULT,
         raise ValueError(f"bands of {p.bands} bars don't fit blocks of {block}")
     halo = max(p.bands - 1, 1)
     i = F.col(S.POS)
+    named = {
+        "i": F.col(S.POS), "pc": F.col("_pc"), "ph": F.col("_ph"), "pl": F.col("_pl"),
+        "sma20": F.when(i >= p.bands - 1, F.col("_sma")), "sd20": F.when(i >= p.bands - 1, F.col("_sd")),
+        "change": F.coalesce(F.col("c") - F.col("_pc"), F.lit(0.0)),
+        "gain": F.col("_gain"), "loss": F.col("_loss"), "pdm": F.col("_pdm"), "ndm": F.col("_ndm"),
+    }
+    # what the rows still hold when the last averages are computed
+    last = set(columns).union(*(_READS[c] for c in columns if c in named or c == "Diff"))
 
     df = S.with_blocks(df, block, pos="_k")
     df = S.with_halo(df, [*keys, "c", "h", "l"], block, halo)
@@ -168,10 +230,7 @@ def core(df: DataFrame, keys: list[str], params: IndicatorParams = DEFAULT,
         S.Recurrence("_y_pdmi14", p.wilder_decay, wilder_term("_pdm", "_pdm_seed")),
         S.Recurrence("_y_ndmi14", p.wilder_decay, wilder_term("_ndm", "_ndm_seed")),
     ]
-    init1 = None
-    if initial is not None:
-        init1 = initial.select(*keys, *[F.col(r.name) for r in level1])
-    df = S.run_recurrences(df, keys, level1, block, initial=init1)
+    df = _solve(df, keys, level1, block, initial, wanted, wanted)
 
     # Weight-normalised means: divide by sum_{k<=i} d^k = (1 - d^(i+1)) / (1 - d).
     dr = p.rsi_decay
@@ -182,8 +241,8 @@ def core(df: DataFrame, keys: list[str], params: IndicatorParams = DEFAULT,
     df = df.withColumns({"avg_gain": avg_gain, "avg_loss": avg_loss})
     rsi = F.when(ready, F.lit(100.0) * ratio(F.col("avg_gain"), F.col("avg_gain") + F.col("avg_loss")))
     df = df.withColumns({
-        "EMA12": r3(F.col("_y_ema12")),
-        "EMA26": r3(F.col("_y_ema26")),
+        "EMA12": r3(_settled("_y_ema12")),
+        "EMA26": r3(_settled("_y_ema26")),
         "RSI": rsi,
         "BBandBasis": F.when(i >= p.bands - 1, F.col("_sma")),
         "ATR": F.when(i >= 1, F.col("_y_atr")),
@@ -220,13 +279,15 @@ def core(df: DataFrame, keys: list[str], params: IndicatorParams = DEFAULT,
     df = df.withColumn("_adx_seed", F.when(i == start, seed))
     bad = (F.when((i == start) & F.col("_adx_seed").isNull(), i)
            .when((i > start) & F.col("DX").isNull(), i))
-    guard = df.groupBy(*keys).agg(F.min(bad).alias("_adx_bad"))
-    if initial is not None:
-        # A continued series whose ADX has already stopped stays NULL.
-        stopped = initial.select(*keys, F.when(F.col("_y_adx").isNull() & (F.col("_n0") > start),
-                                               F.lit(-1).cast("long")).alias("_adx_bad"))
-        guard = (guard.unionByName(stopped).groupBy(*keys)
-                 .agg(F.min("_adx_bad").alias("_adx_bad")))
+    guard = None
+    if "_y_adx" in wanted:
+        guard = df.groupBy(*keys).agg(F.min(bad).alias("_adx_bad"))
+        if initial is not None:
+            # A continued series whose ADX has already stopped stays NULL.
+            stopped = initial.select(*keys, F.when(F.col("_y_adx").isNull() & (F.col("_n0") > start),
+                                                   F.lit(-1).cast("long")).alias("_adx_bad"))
+            guard = (guard.unionByName(stopped).groupBy(*keys)
+                     .agg(F.min("_adx_bad").alias("_adx_bad")))
     level2 = [
         S.Recurrence("_y_sig9", p.ema_decay(p.signal),
                      _ema_term(F.col("MACD"), p.ema_decay(p.signal), 0)),
@@ -235,30 +296,16 @@ def core(df: DataFrame, keys: list[str], params: IndicatorParams = DEFAULT,
                      .when(i == start, F.coalesce(F.col("_adx_seed"), F.lit(0.0)))
                      .otherwise(F.coalesce(F.col("DX"), F.lit(0.0)) / F.lit(float(n)))),
     ]
-    init2 = None
-    if initial is not None:
-        init2 = initial.select(*keys, "_y_sig9", "_y_adx")
-    df = S.run_recurrences(df, keys, level2, block, initial=init2, extra=guard)
+    df = _solve(df, keys, level2, block, initial, wanted, last, extra=guard)
+    if guard is None:
+        df = df.withColumn("_adx_bad", F.lit(None).cast("long"))
     adx_ok = (i >= start) & (F.col("_adx_bad").isNull() | (i < F.col("_adx_bad")))
     df = df.withColumns({
-        "Sig9": r3(F.col("_y_sig9")),
+        "Sig9": r3(_settled("_y_sig9")),
         "ADX": F.when(adx_ok, F.col("_y_adx")),
     })
     df = df.withColumns({
         "Diff": F.col("MACD") - F.col("Sig9"),
         "_y_adx": F.when(adx_ok, F.col("_y_adx")),
     })
-    extra_keys = [k for k in keys if k not in INDICATOR_TABLE_COLUMNS]
-    out = [*INDICATOR_TABLE_COLUMNS, *extra_keys, *carry]
-    if keep_state:
-        # Building blocks of the table, for the single-indicator queries and
-        # the per-symbol state.
-        out += [F.col(S.POS).alias("i"), F.col("_pc").alias("pc"), F.col("_ph").alias("ph"),
-                F.col("_pl").alias("pl"),
-                F.when(i >= p.bands - 1, F.col("_sma")).alias("sma20"),
-                F.when(i >= p.bands - 1, F.col("_sd")).alias("sd20"),
-                F.coalesce(F.col("c") - F.col("_pc"), F.lit(0.0)).alias("change"),
-                F.col("_gain").alias("gain"), F.col("_loss").alias("loss"),
-                F.col("_pdm").alias("pdm"), F.col("_ndm").alias("ndm"),
-                *STATE_VALUE_COLUMNS]
-    return df.select(*out)
+    return df.select(*[named[c].alias(c) if c in named else F.col(c) for c in columns])

@@ -69,7 +69,10 @@ def cut_bucketed(df: DataFrame, keys: list[str]) -> DataFrame:
     (df.write.mode("errorifexists").format("parquet").option("path", path)
      .option("parquet.block.size", str(8 * 1024 * 1024))
      .bucketBy(buckets, *keys).saveAsTable(name))
-    return spark.table(name)
+    rows = spark.table(name)
+    # The frame reads the files; the catalogue entry has told it how they are bucketed.
+    spark.sql(f"DROP TABLE {name}")
+    return rows
 
 
 CHUNK_SECONDS = 86_400
@@ -233,13 +236,16 @@ def finish(df: DataFrame, recs: list[Recurrence]) -> DataFrame:
 
 def run_recurrences(df: DataFrame, keys: list[str], recs: list[Recurrence], block: int,
                     initial: DataFrame | None = None,
-                    extra: DataFrame | None = None) -> DataFrame:
+                    extra: DataFrame | None = None, columns: list[str] | None = None) -> DataFrame:
     """Solve ``recs`` over a blocked frame (``_blk``, ``_j`` present).
 
+    ``columns`` names those columns of ``df`` that the result needs; all by default.
+
     ``extra`` is an optional per-key table joined onto the small carry table,
     so that it reaches the rows in the same join as the carries.
     """
-    with_local = cut_bucketed(add_locals(df, keys, recs), [*keys, BLK])
+    rows = add_locals(df, keys, recs).select(*(columns or df.columns), *[r.local for r in recs])
+    with_local = cut_bucketed(rows, [*keys, BLK])
     carries = block_carries(with_local, keys, recs, block, initial)
     if extra is not None:
         carries = carries.join(extra, keys, "left")

@@ -112,7 +112,7 @@ def indicator_table_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _project(spark, data_dir, *cols, params=I.DEFAULT):
-    return indicator_frame(spark, data_dir, extras=True, params=params).select("sym", "s", *cols)
+    return I.compute(clean_bars(spark, data_dir), ["sym"], params, columns=("sym", "s", *cols))
 
 
 def previous_bar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +152,7 @@ def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rsi_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oversold (1), overbought (2) or neither (0) by RSI."""
-    return _project(spark, data_dir, F.col("RSIOVERLINE").cast("int").alias("RSIOVERLINE"))
+    return _project(spark, data_dir, "RSIOVERLINE").withColumn("RSIOVERLINE", F.col("RSIOVERLINE").cast("int"))
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,9 +286,9 @@ def event_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_bars(spark, data_dir, "hour")
 
 
-def _ntz_indicators(bars: DataFrame, keys=("sym",)) -> DataFrame:
+def _ntz_indicators(bars: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     zoned = bars.withColumn("s", F.col("s").cast("timestamp"))
-    return I.compute(zoned, list(keys)).withColumn("s", F.col("s").cast("timestamp_ntz"))
+    return I.compute(zoned, columns=columns).withColumn("s", F.col("s").cast("timestamp_ntz"))
 
 
 def event_bar_indicators(spark: SparkSession, data_dir: str, width: str = "hour") -> DataFrame:
@@ -298,8 +298,7 @@ def event_bar_indicators(spark: SparkSession, data_dir: str, width: str = "hour"
 
 def event_hourly_bollinger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bollinger bands of each event type's hourly bars."""
-    return event_bar_indicators(spark, data_dir).select(
-        "s", "sym", "c", "BBandUp", "BBandDown", "BBandBasis")
+    return _ntz_indicators(event_bars(spark, data_dir), ("s", "sym", "c", "BBandUp", "BBandDown", "BBandBasis"))
 
 
 def event_user_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
