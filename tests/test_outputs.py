@@ -1,10 +1,12 @@
 """CSV export and database round trip."""
 
 import csv
+import datetime as dt
 import glob
 import os
 
 import compare as C
+from tickframe.operators.daily import daily_summary, quarantined_replies
 from tickframe.plans import batch
 from tickframe.schemas import INDICATOR_TABLE_COLUMNS
 from tickframe.session import job_dir
@@ -33,3 +35,16 @@ def test_database_round_trip(spark, data_root):
     got = C.rows_of_df(back, cols)
     want = C.rows_of_df(batch.indicator_frame(spark, d), cols)
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_daily_reply_must_be_one_json_object(spark):
+    # bodies made up for the test
+    ok = '{"status":"OK","open":1.5,"close":%s}'
+    bodies = {"line break": ok % "2" + "\n", "quoted": ok % '"NaN"', "bare": ok % "NaN", "trailing": ok % "2" + " x",
+              "two": ok % "2" + "," + ok % "3", "text": ok % '"2"', "list": "[" + ok % "2" + "]", "null": "null", "none": None}
+    rows = [(i, dt.datetime(2024, 3, 5), k, dt.date(2024, 3, 4), 200, b) for i, (k, b) in enumerate(bodies.items())]
+    replies = spark.createDataFrame(
+        rows, "request_id long, requested_at timestamp, sym string, day date, http_status int, body string")
+    got = {r.sym: (r.open, r.close) for r in daily_summary(replies).collect()}
+    assert got == {"LINE BREAK": (1.5, 2.0), "QUOTED": (1.5, None), "TEXT": (1.5, None)}
+    assert quarantined_replies(replies).count() == len(bodies) - 3

@@ -42,14 +42,12 @@ def raw_with_disposition(raw: DataFrame) -> DataFrame:
     """Every raw row with ``reason``: NULL when it is the clean bar of its
     (sym, s), 'invalid' when it fails validation, 'repeat' when a valid row of
     the same (sym, s) arrived first."""
-    valid = raw.withColumn("_valid", valid_bar())
-    ranked = valid.withColumn(
-        "_rn", F.when(F.col("_valid"), F.row_number().over(
-            Window.partitionBy("_valid", "sym", "s").orderBy(
-                "landed_at", "batch_id", "o", "h", "l", "c"))))
-    return (ranked.withColumn("reason", F.when(~F.col("_valid"), F.lit("invalid"))
-                              .when(F.col("_rn") > 1, F.lit("repeat")))
-            .drop("_valid", "_rn"))
+    valid = F.coalesce(valid_bar(), F.lit(False))
+    arrival = F.row_number().over(
+        Window.partitionBy("sym", "s").orderBy("landed_at", "batch_id", "o", "h", "l", "c"))
+    # Only valid rows are ranked: the others may all lack a symbol and would share one task.
+    return (raw.where(valid).withColumn("reason", F.when(arrival > 1, F.lit("repeat")))
+            .union(raw.where(~valid).withColumn("reason", F.lit("invalid"))))
 
 
 def bucket_start(ts: Column, width_seconds: int) -> Column:

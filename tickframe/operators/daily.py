@@ -14,7 +14,7 @@ REPLY_SCHEMA = T.StructType([
     T.StructField("high", T.DoubleType()), T.StructField("low", T.DoubleType()),
     T.StructField("close", T.DoubleType()), T.StructField("volume", T.LongType()),
 ])
-JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
 def normalise_symbol(sym: Column) -> Column:
@@ -23,9 +23,9 @@ def normalise_symbol(sym: Column) -> Column:
 
 
 def parsed_replies(responses: DataFrame) -> DataFrame:
-    text = F.trim(F.col("body"))
-    reply = F.when(text.startswith("{") & text.endswith("}"),
-                   F.from_json(F.col("body"), REPLY_SCHEMA, JSON_OPTIONS))
+    # as the only element of an array, a body with text after its object is invalid
+    whole = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(REPLY_SCHEMA), JSON_OPTIONS)
+    reply = F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
     return (responses.withColumn("_r", reply)
             .withColumn("_counts", (F.col("http_status") == 200)
                         & F.coalesce(F.col("_r.status") == F.lit("OK"), F.lit(False))))

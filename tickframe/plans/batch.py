@@ -248,7 +248,13 @@ def indicator_table_database(spark: SparkSession, data_dir: str, url: str | None
         props = {"driver": ST.DERBY_DRIVER}
     ST.jdbc_append(indicator_frame(spark, data_dir), url, table, props,
                    column_types="sym VARCHAR(50)")
-    back = ST.jdbc_read(spark, url, table, props)
+    first, last = (ST.jdbc_read(spark, url, table, props)
+                   .agg(F.min("s").cast("string"), F.max("s").cast("string")).first())
+    ranges = {}
+    if first != last:
+        ranges = {"partition_column": "s", "lower": first, "upper": last,
+                  "partitions": int(spark.conf.get("spark.sql.shuffle.partitions"))}
+    back = ST.jdbc_read(spark, url, table, props, **ranges)
     return back.select(*[F.col(c).cast(INDICATOR_SCHEMA[c].dataType).alias(c)
                          for c in INDICATOR_TABLE_COLUMNS])
 

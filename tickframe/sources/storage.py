@@ -78,27 +78,34 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 def export_csv(df: DataFrame, target_file: str, order: list[str]) -> None:
     """Write ``df`` as one new CSV file with a header, rows in ``order``.
 
-    The sort is a parallel range sort; only writing the single file is done
-    by one task, which a one-file export needs.  The part file is moved to
-    ``target_file`` from a folder this call creates next to it.
+    Rows are sorted and written as parts in parallel, in a folder this call
+    creates next to the file; the parts are then copied to ``target_file`` in
+    order, as a stream of bytes.
     """
     spark = df.sparkSession
     staging = f"{target_file}.parts-{uuid.uuid4().hex}"
-    (df.orderBy(*order).coalesce(1).write.mode("errorifexists")
-     .option("header", True).option("nullValue", "").option("emptyValue", "")
+    (df.orderBy(*order).write.mode("errorifexists")
+     .option("nullValue", "").option("emptyValue", "")
      .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
      .csv(staging))
     fs, _ = _fs(spark, staging)
     jvm = spark.sparkContext._jvm
     parts = [st.getPath() for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging))
              if st.getPath().getName().startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one CSV part file, found {len(parts)}")
     target = jvm.org.apache.hadoop.fs.Path(target_file)
     if fs.exists(target):
         raise FileExistsError(target_file)
-    if not fs.rename(parts[0], target):
-        raise RuntimeError(f"could not move the CSV export to {target_file}")
+    out = fs.create(target, False)
+    try:
+        out.write(bytearray((",".join(df.columns) + "\n").encode()))
+        for part in sorted(parts, key=lambda p: int(p.getName().split("-")[1])):
+            rows = fs.open(part)
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(rows, out, 1 << 20, False)
+            finally:
+                rows.close()
+    finally:
+        out.close()
     fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
 
 
@@ -115,11 +122,11 @@ def jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = N
 
 
 def jdbc_read(spark: SparkSession, url: str, table: str, properties: dict | None = None,
-              partition_column: str | None = None, lower: int | None = None,
-              upper: int | None = None, partitions: int | None = None) -> DataFrame:
+              partition_column: str | None = None, lower: int | str | None = None,
+              upper: int | str | None = None, partitions: int | None = None) -> DataFrame:
     """Read a database table, in parallel ranges of ``partition_column`` if given."""
+    reader = spark.read.format("jdbc").options(url=url, dbtable=table, **(properties or {}))
     if partition_column:
-        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
-                               upperBound=upper, numPartitions=partitions,
-                               properties=properties or {})
-    return spark.read.jdbc(url, table, properties=properties or {})
+        reader = reader.options(partitionColumn=partition_column, lowerBound=lower,
+                                upperBound=upper, numPartitions=partitions)
+    return reader.load()
