@@ -1,5 +1,7 @@
 """Main text of made-up web pages of several layouts."""
 
+import pytest
+
 from tickframe.llm.pages import extract_main_text, main_text
 
 SENTENCE = "The river rose in the night, and by morning, as the mayor had feared, the bridge was gone."
@@ -18,6 +20,22 @@ def test_layout_without_article_element():
     assert main_text(html) == f"Flood\n{SENTENCE}\n{SENTENCE} {SENTENCE}\nShort."
 
 
+@pytest.mark.parametrize("wrapper", [
+    "div class='content has-sidebar'", "article class='post category-social'", "div class=widget", "div id=comments", "form id=main", "div data-id=ads"])
+def test_names_do_not_drop_the_article(wrapper):
+    html = (f"<body><div class='sidebar'>{SENTENCE}</div><{wrapper}><h1>Flood</h1><p>{SENTENCE} {SENTENCE}</p><h2 id='related-work'>Related work</h2>"
+            f"<p>{SENTENCE}</p><h2 id=share>Share</h2><p>{SENTENCE} {SENTENCE} {SENTENCE} {SENTENCE} {SENTENCE} {SENTENCE} {SENTENCE}</p>"
+            f"<div class='ad'>{SENTENCE}</div></{wrapper.split()[0]}></body>")
+    assert main_text(html).split("\n") == [
+        "Flood", f"{SENTENCE} {SENTENCE}", "Related work", SENTENCE, "Share", " ".join([SENTENCE] * 7)]
+
+
+def test_long_texts_beside_a_short_article():
+    html = f"<body><div class='ad'>{SENTENCE}</div><article><p>Short.</p></article><div class='comments'>{SENTENCE * 9}</div></body>"
+    assert main_text(html) == "Short."
+    assert main_text(f"<body><div class='ad'>{SENTENCE}</div><article></article></body>") == ""
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "plain, text."), (4, "u", "<p>cut off, <a hre"), (5, "u", "</b></p>"), (None, "u", "<p>a &am")]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()

@@ -4,8 +4,8 @@ A page is a sequence of text nodes, each with its path of tags from the root. Pe
 the mean text length and the mean number of punctuation marks of its nodes are high for
 running text and low for lists of links. Both are smoothed over neighbouring nodes and
 multiplied; the nodes above a share of the best score mark the content, and the smallest
-element around most of it is the article. Elements that never belong to an article, by
-tag or by class name, are left out before and after.
+element around most of it is the article. Elements that never belong to an article are
+left out before and after: by tag, or by class name unless they hold most of the text.
 """
 
 from __future__ import annotations
@@ -23,32 +23,80 @@ from pyspark.sql import functions as F
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)>", re.S | re.I)
-_NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _MARKS = re.compile(r"[.,;:!?。，、؟]")
 _SPACES = re.compile(r"\s+")
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
               "strong sub sup time tt u var wbr".split())
-_LEFT_OUT = set("head nav footer aside form button select menu dialog".split())
-#: Words in class names and ids of elements outside an article
+_LEFT_OUT = set("head nav footer aside button select menu dialog".split())
+#: Class names, ids and roles of elements outside an article; names of several words count if all of them are listed
 _LEFT_OUT_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer "
                       "menu modal nav navbar navigation newsletter notice pagination popup promo related replies share "
                       "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Those of readers' replies, which can be longer than the article
+_REPLIES = set("comment comments disqus replies".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Elements that a new one of the given kind ends, as browsers do
 _ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "out", "path")
+    __slots__ = ("tag", "parent", "out", "path", "named", "replies")
 
-    def __init__(self, tag: str, parent: _Node | None, out: bool):
+    def __init__(self, tag: str, parent: _Node | None, out: bool, names: set[str] = frozenset()):
         self.tag, self.parent, self.out = tag, parent, out
         self.path = (parent.path if parent else "") + "/" + tag
+        #: the innermost element around it, or itself, whose name speaks against it
+        self.named = self if names else parent.named if parent else None
+        self.replies = bool(names & _REPLIES)
+
+    def upward(self) -> Iterator[_Node]:
+        node = self
+        while node:
+            yield node
+            node = node.parent
+
+
+def _listed(attributes: str) -> set[str]:
+    """The words of those names in a tag's attributes that consist of listed words only."""
+    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower().split()
+    words = [set(re.split(r"[-_]+", name.strip("-_"))) for name in names]
+    return set().union(*(w for w in words if w <= _LEFT_OUT_NAMES))
+
+
+def _without_named(found: list[tuple[_Node, int, str]], articles: list[_Node]) -> list[tuple[_Node, int, str]]:
+    """The texts outside elements whose names speak against them.
+
+    A name is only a hint: it doesn't count on an element that holds most of the page's
+    running text, unless a marked article stands elsewhere.
+    """
+    for replies, most in ((True, 0.9), (False, 0.5)):
+        held: Counter = Counter()
+        total = 0
+        for node, _, text in found:
+            if _MARKS.search(text):
+                total += len(text)
+                named = node.named
+                while named:
+                    held[named] += len(text)
+                    named = named.parent.named
+        gone: dict[_Node | None, bool] = {None: False}
+
+        def dropped(named: _Node | None) -> bool:
+            if named not in gone:
+                counts = named.replies == replies and (held[named] <= most * total or any(
+                    named not in a.upward() and a not in named.upward() for a in articles))
+                gone[named] = counts or dropped(named.parent.named)
+            return gone[named]
+
+        found = [x for x in found if not dropped(x[0].named)]
+    return found
 
 
 def _text_nodes(html: str) -> list[tuple[_Node, int, str]]:
     """(element, block number, text) of every text outside elements that are left out."""
-    at, block, found = 0, 0, []
+    at, block, found, articles = 0, 0, [], []
     here = _Node("", None, False)
 
     def text(raw: str) -> None:
@@ -80,13 +128,16 @@ def _text_nodes(html: str) -> list[tuple[_Node, int, str]]:
             if node.tag in ends | _ENDS.get(tag, set()):
                 here = node.parent
             node = node.parent
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(token[4])) if "=" in token[4] else ""
-        out = here.out or tag in _LEFT_OUT or bool(names and _LEFT_OUT_NAMES.intersection(re.split(r"[^a-z]+", names.lower())))
+        # a heading's id is made from its words
+        names = _listed(token[4]) if "=" in token[4] and tag not in _HEADINGS | {"body", "html"} else set()
+        out = here.out or tag in _LEFT_OUT
         if tag == "header" and not any(t in here.path for t in ("/article", "/main")):
             out = True
-        here = _Node(tag, here, out and tag not in ("body", "html"))
+        here = _Node(tag, here, out and tag not in ("body", "html"), names | ({tag} if tag == "form" else set()))
+        if tag == "article" and not here.out:
+            articles.append(here)
     text(re.sub(r"<[/!a-zA-Z][^>]*\Z", "", html[at:]))  # without a tag that the page's end cuts off
-    return found
+    return _without_named(found, articles) if any(node.named for node, _, _ in found) else found
 
 
 def _article(nodes: list[tuple[_Node, int, str]]) -> _Node | None:
