@@ -36,6 +36,20 @@ def test_long_texts_beside_a_short_article():
     assert main_text(f"<body><div class='ad'>{SENTENCE}</div><article></article></body>") == ""
 
 
+@pytest.mark.parametrize("before", [
+    "<h1>Flood</h1>", "<div class=title><h2>Flood</h2></div>", "<header><h1>Flood</h1></header>", f"<h1>Flood</h1><div class=lead>{SENTENCE}</div>"])
+def test_parts_beside_the_longest_one(before):
+    body = f"<p>{SENTENCE}</p>" * 9
+    html = (f"<body><header><h1>The Daily</h1></header><div><ul>{MENU}</ul></div><div class=post>{before}<div class=entry-content>{body}</div></div>"
+            f"<div><a>About</a> <a>Help</a></div></body>")
+    assert main_text(html).split("\n") == ["Flood"] + [SENTENCE] * (9 + ("lead" in before))
+
+
+def test_menus_between_parts_of_the_article():
+    html = f"<body><h1>Flood</h1><div>{SENTENCE}</div><div><ul>{MENU}</ul></div><div>{f'<p>{SENTENCE}</p>' * 9}</div></body>"
+    assert main_text(html).split("\n") == ["Flood"] + [SENTENCE] * 10
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "plain, text."), (4, "u", "<p>cut off, <a hre"), (5, "u", "</b></p>"), (None, "u", "<p>a &am")]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()

@@ -3,8 +3,9 @@
 A page is a sequence of text nodes, each with its path of tags from the root. Per path,
 the mean text length and the mean number of punctuation marks of its nodes are high for
 running text and low for lists of links. Both are smoothed over neighbouring nodes and
-multiplied; the nodes above a share of the best score mark the content, and the smallest
-element around most of it is the article. Elements that never belong to an article are
+multiplied; the nodes above a share of the best score mark the content. The article is the
+marked one around most of it, or else the smallest element around all of it, with the
+headings before it. Elements that never belong to an article are
 left out before and after: by tag, or by class name unless they hold most of the text.
 """
 
@@ -37,12 +38,14 @@ _LEFT_OUT_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs
 #: Those of readers' replies, which can be longer than the article
 _REPLIES = set("comment comments disqus replies".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Elements that are parts of an article, never all of it
+_PARTS = _INLINE | _HEADINGS | set("p li blockquote pre td tr tbody ul ol".split())
 #: Elements that a new one of the given kind ends, as browsers do
 _ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "out", "path", "named", "replies")
+    __slots__ = ("tag", "parent", "out", "path", "named", "replies", "header")
 
     def __init__(self, tag: str, parent: _Node | None, out: bool, names: set[str] = frozenset()):
         self.tag, self.parent, self.out = tag, parent, out
@@ -50,6 +53,8 @@ class _Node:
         #: the innermost element around it, or itself, whose name speaks against it
         self.named = self if names else parent.named if parent else None
         self.replies = bool(names & _REPLIES)
+        #: in a header outside marked articles: that of a part of the site, or of an unmarked article
+        self.header = bool(parent and parent.header) or tag == "header" and not any(t in self.path for t in ("/article", "/main"))
 
     def upward(self) -> Iterator[_Node]:
         node = self
@@ -57,6 +62,9 @@ class _Node:
             yield node
             node = node.parent
 
+    def within(self, *tags: str) -> bool:
+        return any(node.tag in tags for node in self.upward())
+
 
 def _listed(attributes: str) -> set[str]:
     """The words of those names in a tag's attributes that consist of listed words only."""
@@ -130,9 +138,7 @@ def _text_nodes(html: str) -> list[tuple[_Node, int, str]]:
             node = node.parent
         # a heading's id is made from its words
         names = _listed(token[4]) if "=" in token[4] and tag not in _HEADINGS | {"body", "html"} else set()
-        out = here.out or tag in _LEFT_OUT
-        if tag == "header" and not any(t in here.path for t in ("/article", "/main")):
-            out = True
+        out = here.out or tag in _LEFT_OUT or tag == "header" and here.tag in ("", "html", "body")
         here = _Node(tag, here, out and tag not in ("body", "html"), names | ({tag} if tag == "form" else set()))
         if tag == "article" and not here.out:
             articles.append(here)
@@ -140,10 +146,16 @@ def _text_nodes(html: str) -> list[tuple[_Node, int, str]]:
     return _without_named(found, articles) if any(node.named for node, _, _ in found) else found
 
 
-def _article(nodes: list[tuple[_Node, int, str]]) -> _Node | None:
-    """The smallest element that holds most of the content by tag-path ratios."""
-    lengths = np.array([len(t.strip()) for _, _, t in nodes], float)
-    marks = np.array([len(_MARKS.findall(t)) for _, _, t in nodes], float)
+def _common(a: _Node, b: _Node) -> _Node:
+    """The smallest element around both."""
+    around = set(a.upward())
+    return next(node for node in b.upward() if node in around)
+
+
+def _article(nodes: list[tuple[_Node, int, str]]) -> list[bool]:
+    """Which texts belong to the article, by tag-path ratios."""
+    lengths = np.array([0 if node.header else len(t.strip()) for node, _, t in nodes], float)
+    marks = np.array([0 if node.header else len(_MARKS.findall(t)) for node, _, t in nodes], float)
     places = defaultdict(list)
     for i, (node, _, _) in enumerate(nodes):
         if lengths[i]:
@@ -157,36 +169,81 @@ def _article(nodes: list[tuple[_Node, int, str]]) -> _Node | None:
     weight: Counter = Counter()
     for (node, _, _), s, n in zip(nodes, score, lengths, strict=True):
         if n and s >= 0.1 * score.max():
-            while node:
-                weight[node] += n
-                node = node.parent
+            for up in node.upward():
+                weight[up] += n
     if not weight:
-        return None
+        return [False] * len(nodes)
     most = 0.8 * max(weight.values())
-    best = max((n for n in weight if weight[n] >= most), key=lambda n: n.path.count("/"))
-    while best.parent and (best.tag in _INLINE or best.tag in ("p", "li", "blockquote", "pre", "h1", "h2", "h3", "td", "tr", "tbody", "ul", "ol")):
-        best = best.parent
-    node = best
-    while node:  # a marked article wins over a part of it
-        if node.tag == "article":
-            return node
-        node = node.parent
-    return best
+    core = max((n for n in weight if weight[n] >= most), key=lambda n: n.path.count("/"))
+    while core.parent and core.tag in _PARTS:
+        core = core.parent
+    marked = next((n for n in core.upward() if n.tag == "article"), None)
+    if marked:  # a marked article wins over a part of it
+        return _inside(nodes, marked)
+    # without smoothing, which lifts short texts beside the article
+    plain = ratio[0] * (1 + ratio[1])
+    return _unmarked(nodes, core, (plain >= 0.1 * plain.max()) & (lengths > 0))
+
+
+def _inside(nodes: list[tuple[_Node, int, str]], element: _Node) -> list[bool]:
+    known = {element: True, None: False}
+
+    def inside(node: _Node | None) -> bool:
+        if node not in known:
+            known[node] = inside(node.parent)
+        return known[node]
+
+    return [inside(node) for node, _, _ in nodes]
+
+
+def _unmarked(nodes: list[tuple[_Node, int, str]], core: _Node, content: np.ndarray) -> list[bool]:
+    """The texts of the smallest element around all content, and the headings before it.
+
+    Outside ``core``, which holds most of the content, lists of links are left out.
+    """
+    main = next((n for n in core.upward() if n.tag == "main"), None)
+    whole = core
+    for (node, _, _), good, within in zip(nodes, content, _inside(nodes, main) if main else content, strict=True):
+        if good and within:
+            whole = _common(whole, node)
+    while whole.parent and whole.tag in _PARTS:
+        whole = whole.parent
+    kept, in_core = _inside(nodes, whole), _inside(nodes, core)
+    around = set(core.upward())
+    branches = defaultdict(list)
+    for i, (node, _, text) in enumerate(nodes):
+        if kept[i] and not in_core[i] and text.strip() and node not in around:
+            branches[next(n for n in node.upward() if n.parent in around)].append(i)
+    for own in branches.values():
+        if not content[own].any() and all(nodes[i][0].within("a") for i in own):
+            for i in own:
+                kept[i] = False
+
+    top = whole
+    while top.parent and not any(k and node.within("h1") for k, (node, _, _) in zip(kept, nodes, strict=True)):
+        beside, top_texts = defaultdict(list), _inside(nodes, top)
+        for i, within in enumerate(_inside(nodes, top.parent)):
+            if top_texts[i]:
+                break
+            if within and nodes[i][2].strip():
+                beside[next((n for n in nodes[i][0].upward() if n.parent is top.parent), None)].append(i)
+        headings = {i: nodes[i][0].within(*_HEADINGS) for own in beside.values() for i in own}
+        found = [i for own in beside.values() for i in own if nodes[i][0].within("h1") or headings[i] and (
+            nodes[i][0].header or all(headings[j] for j in own))]
+        for i in found:
+            kept[i] = True
+        if found:
+            break
+        top = top.parent
+    return kept
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks, one a line, white space within a block as one space."""
     nodes = _text_nodes(html or "")
-    article = _article(nodes) if nodes else None
     blocks: dict[int, list[str]] = {}
-    inside: dict[_Node, bool] = {}
-    for node, block, text in nodes:
-        if node not in inside:
-            up = node
-            while up and up is not article:
-                up = up.parent
-            inside[node] = up is not None and article is not None
-        if inside[node]:
+    for (_, block, text), kept in zip(nodes, _article(nodes) if nodes else (), strict=True):
+        if kept:
             blocks.setdefault(block, []).append(text)
     lines = (_SPACES.sub(" ", "".join(parts)).strip() for parts in blocks.values())
     return "\n".join(line for line in lines if line)
