@@ -1,6 +1,7 @@
 """Line deletion against a search of all runs of lines."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -14,6 +15,7 @@ def expected(texts, least):
         for a in range(len(lines or ())):
             for b in range(a, len(lines)):
                 seen.setdefault(tuple(lines[a : b + 1]), (d, a))
+    holders = Counter(x for lines in documents for x in set(lines or ()))
     for d, lines in enumerate(documents):
         if lines is None:
             out.append(None)
@@ -24,6 +26,8 @@ def expected(texts, least):
                 run = lines[a : b + 1]
                 if sum(len(x.strip()) for x in run) >= least and seen[tuple(run)] < (d, a):
                     gone.update(range(a, b + 1))
+            if len(lines[a].split()) > 1 and holders[lines[a]] > 1 and seen[(lines[a],)] < (d, a):
+                gone.add(a)
         out.append("\n".join(x for i, x in enumerate(lines) if i not in gone))
     return list(enumerate(out))
 
@@ -48,5 +52,11 @@ def test_rows_without_id_and_repeated_rows_stay(spark):
     assert sorted(map(repr, (tuple(r) for r in found.collect()))) == sorted(map(repr, [*rows[:4], (2, "")]))
 
 
+def test_short_lines_of_several_documents(documents):
+    texts = ["All rights reserved.\nYes.\n}\n* * *\nla la\nla la\n禁止转载本文", "All rights reserved.\nOne\nAll rights reserved.\nYes.\n}\n* * *\n禁止转载本文"]
+    found = drop_repeated_lines(documents(texts)).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [texts[0], "One\nYes.\n}\n* * *"]
+
+
 def test_empty_table(documents):
     assert drop_repeated_lines(documents([])).collect() == []

@@ -4,6 +4,10 @@ Lines become ids (hashes), and prefix doubling names every run of 1, 2, 4, ... l
 run's name is that of its halves. Positions whose name occurs once drop out of the next
 turn, so what is left are the intervals of the suffix array with a common prefix of that
 length. Two overlapping names identify a run of any length.
+
+Short lines are judged one by one. In clean texts, lines of a single word ("Yes.",
+"References") or of marks alone ("}", "* * *") recur by chance and belong there; a whole
+phrase that several documents have as a line of its own is boilerplate.
 """
 
 from __future__ import annotations
@@ -16,38 +20,45 @@ from pyspark.sql import functions as F
 from tickframe.llm.shared import stored
 
 _BLANKS = " \t\x0b\f\r"
+#: Two words or more, or a few characters of a script without spaces
+_PHRASE = r"[\p{L}\p{N}].*\s.*[\p{L}\p{N}]|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]{5}"
 
 
 def _repeated(runs: DataFrame) -> DataFrame:
-    """Runs (doc, a, b, name) whose name occurs more than once, with its first place."""
-    names = runs.groupBy("name").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "a")).alias("first"))
+    """Runs (doc, a, b, name) whose name occurs more than once, with its first place and last document."""
+    names = runs.groupBy("name").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc", "a")).alias("first"), F.max("doc").alias("last"))
     return runs.join(names.where("copies > 1").drop("copies"), "name")
 
 
 def repeated_lines(documents: DataFrame, min_chars: int = 60) -> DataFrame:
     """(doc, line) of every line inside a run of ``min_chars`` characters or more that also
-    begins earlier: in a document with a smaller id, or further up. White space around a
+    begins earlier: in a document with a smaller id, or further up; and of every shorter line
+    of two words or more that occurs earlier and in several documents. White space around a
     line doesn't count as characters."""
     lines = documents.where("doc_id is not null and text is not null").select(
         F.col("doc_id").alias("doc"), F.posexplode(F.split("text", "\n", -1)).alias("line", "text")).select(
         "doc", "line", F.xxhash64("text").alias("name"),
-        F.length(F.trim("text", F.lit(_BLANKS))).cast("long").alias("n"))
+        F.length(F.trim("text", F.lit(_BLANKS))).cast("long").alias("n"), "text").withColumn(
+        "phrase", (F.col("n") < min_chars) & F.col("text").rlike(_PHRASE)).drop("text")
     lines = lines.repartition("doc").dropDuplicates(["doc", "line"])
     until = F.sum("n").over(Window.partitionBy("doc").orderBy("line"))
-    lines = lines.select("doc", "line", "name", until.alias("after"), (until - F.col("n")).alias("before"))
+    lines = lines.select("doc", "line", "name", "phrase", until.alias("after"), (until - F.col("n")).alias("before"))
     # the shortest runs with enough characters from each line on, and up to each line: together
     # they cover exactly the lines of all runs that are long enough
     ahead = Window.partitionBy("doc").orderBy("before").rangeBetween(0, min_chars - 1)
     back = Window.partitionBy("doc").orderBy("after").rangeBetween(1 - min_chars, 0)
     lines = stored(lines.select(
-        "doc", "line", "name", "before", "after", F.max("line").over(ahead).alias("to"),
+        "doc", "line", "name", "phrase", "before", "after", F.max("line").over(ahead).alias("to"),
         F.max("after").over(ahead).alias("reached"), F.min("line").over(back).alias("from")))
     wanted = (lines.where(F.col("reached") - F.col("before") >= min_chars).select("doc", F.col("line").alias("a"), F.col("to").alias("b"))
               .union(lines.where(F.col("after") >= min_chars).select("doc", "from", "line")).where("a <= b").distinct())
 
     longest = wanted.agg(F.max(F.col("b") - F.col("a") + 1)).first()[0] or 0
-    named = stored(_repeated(lines.select("doc", F.col("line").alias("a"), "name")).select("doc", "a", "name"))
-    found, size = [], 1
+    again = F.col("phrase") & (F.struct("doc", "a") > F.col("first")) & (F.col("first.doc") < F.col("last"))
+    single = stored(_repeated(lines.select("doc", F.col("line").alias("a"), "name", "phrase")).select("doc", "a", "name", again.alias("again")))
+    named = single.drop("again")
+    found, size = [single.where("again").select("doc", F.col("a").alias("line"))], 1
     while size <= longest:
         head, tail = named.alias("head"), named.alias("tail")
         runs = wanted.where((F.col("b") - F.col("a") + 1).between(size, 2 * size - 1))
@@ -61,8 +72,6 @@ def repeated_lines(documents: DataFrame, min_chars: int = 60) -> DataFrame:
             pairs = named.alias("x").join(
                 named.select("doc", (F.col("a") - size // 2).alias("a"), F.col("name").alias("next")), ["doc", "a"])
             named = stored(_repeated(pairs.select("doc", "a", F.xxhash64("name", "next").alias("name"))).select("doc", "a", "name"))
-    if not found:
-        return lines.select("doc", "line").limit(0)
     return reduce(DataFrame.union, found).distinct()
 
 
@@ -70,7 +79,8 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = 60) -> DataFrame:
     """``documents`` (doc_id, text, ...) without the later copies of repeated line runs.
 
     All rows and columns stay; texts lose whole lines and may become empty. Rows with a
-    null doc_id or text stay as they are. Runs with fewer than ``min_chars`` characters stay.
+    null doc_id or text stay as they are. Runs with fewer than ``min_chars`` characters stay, but
+    for lines of two words or more that several documents have.
     """
     removed = repeated_lines(documents, min_chars).groupBy("doc").agg(F.collect_set("line").alias("_removed_lines"))
     lines = F.split("text", "\n", -1)
