@@ -32,5 +32,31 @@ def test_names_equal_search_of_every_place(documents):
     assert rows[2].labels == "cc-by,cc-by-notice" and rows[3].score == 1
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the “Software”), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+GPL = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License
+as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""
+
+
+@pytest.mark.parametrize(("text", "labels", "score"), [
+    (MIT, "mit-text", 1), (MIT.replace("and/or sell", "but not sell"), "", 0), (MIT[:500], "", 0),
+    (GPL, "gpl,gpl-notice", 1), (GPL.replace("modify it", "read it"), "gpl", 0.5),
+    ("Under a Creative Commons Attribution 4.0 International License", "creative-commons", 0.5),
+    ("Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "cc-by-notice,creative-commons", 1),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+     "conditions are met: ask first.", "", 0),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted on Sundays.", "", 0)])
+def test_notices_are_whole(documents, text, labels, score):
+    row = license_digest(find_licenses(documents([text]))).first()
+    assert (row.labels, row.score) == (labels, score)
+
+
 def test_empty_table(documents):
     assert find_licenses(documents([])).collect() == []

@@ -2,7 +2,9 @@
 
 A template is the notice's wording with two kinds of markup: ``[[...]]`` around text that
 may be missing, and ``{n}`` for up to n words of free choice, such as a name. All other
-words are mandatory and must match exactly. Templates are compiled into one automaton over
+words are mandatory and must match exactly. Each line of a template is a wording of its own.
+Templates of licence texts hold the whole text, so that one with changed or missing
+conditions doesn't match. Templates are compiled into one automaton over
 words, whose sets of states are computed when first reached.
 """
 
@@ -20,23 +22,72 @@ NAMES = {
     "gpl": "gnu general public license",
     "apache": "apache license",
     "cc-by": "cc by",
+    "creative-commons": "creative commons attribution",
     "mit": "mit license",
 }
 
+_GNU = "gnu [[lesser]] [[library]] [[affero]] general public license"
+_NO_WARRANTY = (
+    "[[{3} is distributed in the hope that it will be useful but without any warranty without even the implied warranty of "
+    f"merchantability or fitness for a particular purpose see the {_GNU} for more details]]")
+_CC_TERMS = ("[[non commercial]] [[noncommercial]] [[share alike]] [[sharealike]] [[no derivatives]] [[noderivatives]] [[no derivs]] [[noderivs]]")
+_PERMISSION = "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"
+_ISC_DISCLAIMER = (
+    "the software is provided as is and {12} disclaims all warranties with regard to this software including all implied "
+    "warranties of merchantability and fitness in no event shall {12} be liable for any special direct indirect or "
+    "consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an action of "
+    "contract negligence or other tortious action arising out of or in connection with the use or performance of this software")
+
 #: Complete notices
 NOTICES = {
-    "gpl-notice": "licensed under [[the terms of]] the gnu [[lesser]] [[affero]] general public license [[as published by the free software foundation]] [[either]] version {2}",
+    "gpl-notice": "\n".join([
+        "licensed under [[the terms of]] the gnu [[lesser]] [[affero]] general public license "
+        "[[as published by the free software foundation]] [[either]] version {2}",
+        f"redistribute it and or modify it under the terms of the {_GNU} [[version]] {{1}} as published by the free software foundation "
+        f"[[either]] version {{2}} [[of the license]] [[or at your option any later version]] {_NO_WARRANTY}",
+        f"redistribute it and or modify it under the terms of version {{2}} of the {_GNU} "
+        f"[[as published by the free software foundation]] {_NO_WARRANTY}",
+    ]),
     "apache-2.0-notice": "licensed under the apache license version 2 0",
-    "cc-by-notice": "licensed under [[a]] [[the]] [[creative commons]] cc by [[nc]] [[sa]] [[nd]] {2} [[international]] [[license]]",
+    "cc-by-notice": "\n".join([
+        "licensed under [[a]] [[the]] [[creative commons]] cc by [[nc]] [[sa]] [[nd]] {2} [[international]] [[license]]",
+        f"licensed under [[the terms of]] [[a]] [[the]] creative commons attribution {_CC_TERMS} {{2}} [[international]] [[unported]] [[generic]] [[public]] license",
+    ]),
     "mit-notice": "released under the [[terms of the]] mit license",
-    "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files [[the software]] to deal in the software without restriction",
-    "bsd-text": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-    "isc-text": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+    "mit-text":
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+        "documentation files [[the software]] to deal in the software without restriction including without limitation the "
+        "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
+        "persons to whom the software is furnished to do so subject to the following conditions the above copyright notice "
+        "and this permission notice [[including the next paragraph]] shall be included in all copies or substantial portions "
+        "of the software the software is provided as is without warranty of any kind express or implied including but not "
+        "limited to the warranties of merchantability fitness for a particular purpose and noninfringement in no event shall "
+        "{12} be liable for any claim damages or other liability whether in an action of contract tort or otherwise arising "
+        "from out of or in connection with the software or the use or other dealings in the software",
+    "bsd-text":
+        "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+        "following conditions are met {1} redistributions of source code must retain the above copyright notice this list of "
+        "conditions and the following disclaimer {1} redistributions in binary form must reproduce the above copyright notice "
+        "this list of conditions and the following disclaimer in the documentation and or other materials provided with the "
+        "distribution [[{1} all advertising materials mentioning features or use of this software must display the following "
+        "acknowledgement this product includes software developed by {15}]] [[{1} neither the name {20} may be used to endorse "
+        "or promote products derived from this software without specific prior written permission]] [[{1} the name {12} may "
+        "not be used to endorse or promote products derived from this software without specific prior written permission]] "
+        "this software is provided by {15} as is and any express or implied warranties including but not limited to the "
+        "implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {15} be "
+        "liable for any direct indirect incidental special exemplary or consequential damages including but not limited to "
+        "procurement of substitute goods or services loss of use data or profits or business interruption however caused and "
+        "on any theory of liability whether in contract strict liability or tort including negligence or otherwise arising in "
+        "any way out of the use of this software even if advised of the possibility of such damage",
+    "isc-text": f"{_PERMISSION} provided that the above copyright notice and this permission notice appear in all copies {_ISC_DISCLAIMER}",
+    "0bsd-text": f"{_PERMISSION} {_ISC_DISCLAIMER}",
     "reserved-notice": "[[copyright {8}]] all rights reserved",
 }
 
 #: Words of a text in lower case; bytes, so that only A-Z were changed
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+#: The bytes of curly quotes, which count as part of a word
+_QUOTES = "“”‘’".encode()
 _MARKUP = re.compile(r"\[\[|\]\]|\{\d+\}|[^\s\[\]{}]+")
 
 
@@ -49,9 +100,10 @@ class Automaton:
         self.labels: dict[int, str] = {}
         starts = set()
         for label, template in templates.items():
-            begin = self._state()
-            starts.add(begin)
-            self.labels[self._compile(template, begin)] = label
+            for wording in template.split("\n"):
+                begin = self._state()
+                starts.add(begin)
+                self.labels[self._compile(wording, begin)] = label
         self.known = {w for edges in self.words for w in edges}
         self.start = self._closed(starts)
         self.first = {w for s in self.start for w in self.words[s]} - {None}
@@ -104,7 +156,8 @@ class Automaton:
         """Labels of the templates that match from word ``at`` on, each with its longest end."""
         states, found = self.start, {}
         for i in range(at, len(words)):
-            word = words[i] if words[i] in self.known else None
+            word = words[i] if words[i] in self.known else words[i].strip(_QUOTES)
+            word = word if word in self.known else None
             key = (states, word)
             if key not in self.next:
                 onward = {self.words[s][w] for s in states for w in {word, None} if w in self.words[s]}
