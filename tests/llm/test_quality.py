@@ -4,6 +4,8 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
+
 from tickframe.llm.quality import judge
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -34,14 +36,15 @@ def test_counts_equal_plain_loops(documents):
     assert all(r.kept in (True, False) and not (r.kept and r.base_failed) for r in rows)
 
 
-def test_junk_goes_and_prose_stays(documents):
+@pytest.mark.parametrize("langs", [["en"], ["it"], ["it", None], [None]])
+def test_junk_goes_and_prose_stays(documents, langs):
     # made-up prose: common English words between invented ones
     rng = random.Random(4)
     common = "the of and to in is that for it was".split()
     prose = [" ".join(rng.choice(common) if rng.random() < 0.4 else "".join(rng.choices("aeioustrnl", k=6)) for _ in range(300)) + "."
              for _ in range(30)]
     junk = [re.sub(" ", "%%% ", t) for t in prose[:3]] + [t.upper() for t in prose[3:6]]
-    rows = judge(documents(prose + junk, lang=["en"] * 36)).orderBy("doc_id").collect()
+    rows = judge(documents(prose + junk, lang=[langs[i % len(langs)] for i in range(36)])).orderBy("doc_id").collect()
     assert [r.kept for r in rows] == [True] * 30 + [False] * 6
 
 

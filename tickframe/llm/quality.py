@@ -85,8 +85,9 @@ def measures(documents: DataFrame) -> DataFrame:
 
 def references(documents: DataFrame) -> DataFrame:
     """Median histograms per language (lang and two arrays) over all documents long enough to
-    be judged, which a minority of junk doesn't move; one row for each language of ``COMMON_WORDS`` at most."""
-    measured = measures(documents.select("text", "lang").where(F.col("lang").isin(*COMMON_WORDS)))
+    be judged, which a minority of junk doesn't move; one row for each value of lang, null included.
+    Languages outside ``COMMON_WORDS`` have an empty word histogram."""
+    measured = measures(documents.select("text", "lang"))
     widest = max(map(len, COMMON_WORDS.values())) + 1
     sizes = {"character_shares": len(_CLASSES) + 1, "word_shares": widest}
     medians = [F.array_compact(F.array(*(F.percentile_approx(F.get(c, F.lit(i)), 0.5, 1000) for i in range(n)))).alias(c.split("_")[0] + "_reference")
@@ -108,16 +109,23 @@ def judge(documents: DataFrame, character_limit: float = 0.03, word_limit: float
     base_failed: fewer than 50 words, or over half of them in repeated runs of three.
     kept: not base_failed, and neither divergence beyond its limit. The limits hold for long
     texts and widen for short ones, whose histograms stray by chance in proportion to
-    1 / n_words. Texts in languages without reference, null included, are judged by the
-    base rules alone.
+    1 / n_words. Words are compared in the languages of ``COMMON_WORDS`` only. Texts without
+    lang are compared with the nearest character histogram of any language.
     """
-    frame = measures(documents).join(F.broadcast(references(documents)), "lang", "left")
+    known = F.col("lang").isNotNull()
+    named = F.collect_list(F.when(known, F.col("character_reference")))
+    all_references = references(documents).agg(
+        F.map_from_entries(F.collect_list(F.when(known, F.struct("lang", F.struct("character_reference", "word_reference"))))).alias("_by_lang"),
+        F.when(F.size(named) > 0, named).otherwise(F.collect_list("character_reference")).alias("_any_lang"))
+    frame = measures(documents).crossJoin(F.broadcast(all_references))
+    own = F.col("_by_lang")[F.col("lang")]
+    nearest = F.array_min(F.transform("_any_lang", lambda reference: divergence(F.col("character_shares"), reference)))
     frame = frame.withColumns({
-        "character_divergence": divergence(F.col("character_shares"), F.col("character_reference")),
-        "word_divergence": divergence(F.col("word_shares"), F.col("word_reference")),
+        "character_divergence": F.when(known, divergence(F.col("character_shares"), own["character_reference"])).otherwise(nearest),
+        "word_divergence": divergence(F.col("word_shares"), own["word_reference"]),
         "base_failed": (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
     })
     near = (F.coalesce("character_divergence", F.lit(0.0)) <= character_limit + 1.5 / F.col("n_words")) & (
         F.coalesce("word_divergence", F.lit(0.0)) <= word_limit + 4 / F.col("n_words"))
     return frame.withColumn("kept", F.when(F.col("base_failed"), False).otherwise(near)).drop(
-        "character_shares", "word_shares", "character_reference", "word_reference")
+        "character_shares", "word_shares", "_by_lang", "_any_lang")
