@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from tickframe.llm.similar import similar_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -47,5 +49,16 @@ def test_groups_equal_comparison_of_all_pairs(documents):
     assert sorted(map(tuple, found.collect())) == expected(rows)
 
 
+@pytest.mark.parametrize("percent", [30, 50])
+def test_pairs_at_a_lower_limit(documents, percent):
+    rows = []
+    for pair in range(40):
+        words = [f"w{pair}x{i}" for i in range(100)]
+        own = (100 - percent) // 2
+        rows += [" ".join(words[: percent + own]), " ".join(words[:percent] + words[percent + own :])]
+    found = similar_groups(documents(rows), width=1, percent=percent).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i // 2 * 2 for i in range(80)}
+
+
 def test_empty_table(documents):
     assert similar_groups(documents([])).collect() == []

@@ -2,10 +2,10 @@
 
 Candidates come from many global orders of the word runs. Under one order, two texts
 with similarity s have the same first run (their prefix) with probability s. One filter
-intersects ``ORDERS`` such orders, so unrelated texts that share a common passage fall
-apart, and ``FILTERS`` filters are tried: at a similarity of exactly 0.8 all of them
-miss a pair with probability (1 - 0.8**4)**40 < 1e-9, and less above. Every candidate is
-then verified on the full sets, so no false link is made.
+intersects a few such orders, so unrelated texts that share a common passage fall apart,
+and so many filters are tried that all of them miss a pair at the limit with probability
+``MISSED`` at most: at 0.8, 40 filters of 4 orders. Every candidate is then verified on the
+full sets, so no false link is made.
 
 A filter's bucket of equal prefixes is not expanded into pairs. Its texts are compared
 with the bucket's smallest id; only buckets that still hold texts of different groups
@@ -14,6 +14,7 @@ are compared in full, in blocks, inside tasks that return links alone.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,30 +27,39 @@ from tickframe.llm.components import components
 from tickframe.llm.shared import stored
 from tickframe.llm.words import PLAIN, hashed_words, mix, shingles
 
-ORDERS = 4
-FILTERS = 40
+MISSED = 1e-9
 BLOCK = 1024
 
-_FACTORS = mix(np.arange(1, ORDERS * FILTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
+def _filters(percent: int) -> tuple[int, int]:
+    """How many orders a filter intersects, and how many filters there are."""
+    if not 1 <= percent <= 100:
+        raise ValueError(f"percent must be from 1 to 100: {percent}")
+    limit = min(percent, 80) / 100
+    orders = max(n for n in (1, 2, 3, 4) if n == 1 or limit**n >= 0.4)
+    return orders, math.ceil(math.log(MISSED) / math.log(1 - limit**orders))
 
-def _prefixes(runs: np.ndarray) -> np.ndarray:
+
+def _prefixes(runs: np.ndarray, factors: np.ndarray, orders: int) -> np.ndarray:
     """One key per filter: the first run under each of its orders, combined."""
-    first = np.full(ORDERS * FILTERS, np.iinfo(np.uint64).max, np.uint64)
+    first = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(runs), 512):
-        first = np.minimum(first, (_FACTORS[:, None] * runs[None, at : at + 512]).min(axis=1))
-    key = np.arange(FILTERS, dtype=np.uint64)
-    for column in first.reshape(FILTERS, ORDERS).T:
+        first = np.minimum(first, (factors[:, None] * runs[None, at : at + 512]).min(axis=1))
+    key = np.arange(len(factors) // orders, dtype=np.uint64)
+    for column in first.reshape(-1, orders).T:
         key = mix(key * np.uint64(31) + column)
     return key
 
 
-def _sketches(width: int):
+def _sketches(width: int, percent: int):
+    orders, filters = _filters(percent)
+    factors = mix(np.arange(1, orders * filters + 1, dtype=np.uint64)) | np.uint64(1)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, begins, words in hashed_words(batch.column(1), PLAIN):
                 sets = [shingles(words[a:b], width) for a, b in zip(begins, begins[1:], strict=False)]
-                keys = [_prefixes(s).view(np.int64) if len(s) else None for s in sets]
+                keys = [_prefixes(s, factors, orders).view(np.int64) if len(s) else None for s in sets]
                 content = [int(mix(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else None for s in sets]
                 yield pa.record_batch(
                     [batch.column(0).slice(at, len(sets)), pa.array(map(len, sets), pa.int64()),
@@ -118,7 +128,7 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     unique integers; other columns are ignored.
     """
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketch = stored(rows.mapInArrow(_sketches(width), "id long, n long, content long, keys array<long>"))
+    sketch = stored(rows.mapInArrow(_sketches(width, percent), "id long, n long, content long, keys array<long>"))
     # equal sets count as one text, under their smallest id
     same = sketch.where("n > 0").groupBy("content", "n").agg(
         F.min("id").alias("rep"), F.min_by("keys", "id").alias("keys"))
