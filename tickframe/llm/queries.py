@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm.contamination import benchmark_hits, contaminated
+from tickframe.llm.language import score_texts
 from tickframe.llm.licenses import find_licenses, license_digest
 from tickframe.llm.lines import drop_repeated_lines
 from tickframe.llm.packing import pack
@@ -102,3 +103,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     found = benchmark_hits(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), contaminated().alias("contaminated"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is by a model learned from six sevenths of them."""
+    learn = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2
+    return score_texts(_documents(spark, data_dir), learn)
