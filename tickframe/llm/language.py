@@ -1,7 +1,7 @@
 """Scores texts with an n-gram model that is learned from the corpus itself.
 
-The probability of a token is a mixture of its maximum-likelihood estimates after the last
-two tokens, after the last one, after none, and of one share for every known token. How much
+The probability of a token is a mixture of its maximum-likelihood estimates after the tokens
+before it, after fewer of them, after none, and of one share for every known token. How much
 each estimate counts depends on how often its context was seen. These weights are learned by
 expectation maximisation on a tenth of the texts to learn from, with counts from which that
 tenth is deleted; the scores then use the counts of all texts to learn from.
@@ -38,11 +38,11 @@ ANSWER = "batch long, range long, counts binary, rest binary, known long"
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
-def score_texts(docs: DataFrame, learn: Column, order: int = 3, batch_words: int = BATCH_WORDS) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, order: int = 2, batch_words: int = BATCH_WORDS) -> DataFrame:
     """Log probabilities (base 10) of every text of ``docs`` (doc_id long, text).
 
     ``learn`` says which texts the model learns from. ``order`` is the longest run of tokens
-    that it counts, 1 to 3. Returns doc_id, held_out (not learned from), n_tokens, n_known
+    that it counts, 1 to 3; runs of 3 take twice the room of runs of 2 while they are counted. Returns doc_id, held_out (not learned from), n_tokens, n_known
     (tokens that occur in what was learned from), train_tokens, base_score (each token by its
     own frequency plus one) and score (the mixture). Repeated rows are scored each, other
     columns are ignored, and an empty table gives an empty result.
