@@ -42,9 +42,10 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2, batch_words: int
     """Log probabilities (base 10) of every text of ``docs`` (doc_id long, text).
 
     ``learn`` says which texts the model learns from. ``order`` is the longest run of tokens
-    that it counts, 1 to 3; runs of 3 take twice the room of runs of 2 while they are counted. Returns doc_id, held_out (not learned from), n_tokens, n_known
-    (tokens that occur in what was learned from), train_tokens, base_score (each token by its
-    own frequency plus one) and score (the mixture). Repeated rows are scored each, other
+    that it counts, 1 to 3; runs of 3 take twice the room of runs of 2 while they are counted.
+    Returns doc_id, held_out (not learned from), n_tokens, n_known (tokens that occur in what
+    was learned from), train_tokens, base_score (each token by its own frequency plus one) and
+    score (the mixture). Repeated rows are scored each, other
     columns are ignored, and an empty table gives an empty result.
     """
     learned = F.coalesce(learn, F.lit(False))

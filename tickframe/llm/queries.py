@@ -19,6 +19,7 @@ from tickframe.llm.packing import pack
 from tickframe.llm.pages import extract_main_text
 from tickframe.llm.passages import remove_repeated_spans
 from tickframe.llm.quality import judge
+from tickframe.llm.repetition import find_repetition
 from tickframe.llm.sharding import assign_shards
 from tickframe.llm.similar import similar_groups
 from tickframe.llm.tokenfiles import token_file_index, write_token_files
@@ -109,3 +110,17 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is by a model learned from six sevenths of them."""
     learn = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2
     return score_texts(_documents(spark, data_dir), learn)
+
+
+def repetition_summary(docs: DataFrame) -> DataFrame:
+    """Per document its longest run of repeated words, and digests of all runs and of the text without repeats."""
+    found = find_repetition(docs)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r.length).alias("less"), r.start.alias("start"), r.period.alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    return found.withColumn("longest", longest).select(
+        "doc_id", "n_words", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").cast("long").alias("start"),
+        (-F.col("longest.less")).cast("long").alias("length"), F.col("longest.period").cast("long").alias("period"),
+        F.floor(F.lit(1000) * -F.col("longest.less") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))

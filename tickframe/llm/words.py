@@ -16,16 +16,19 @@ SLICE_BYTES = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15 | 1)
 
 
-def _byte_class(separators: bytes) -> np.ndarray:
-    """Byte -> value used in hashes, 0 for separators; upper-case letters as lower-case."""
+def _byte_class(separators: bytes, fold: bool = True) -> np.ndarray:
+    """Byte -> value used in hashes, 0 for separators; with ``fold``, upper-case letters as lower-case."""
     values = np.arange(1, 257, dtype=np.uint64)
-    values[65:91] = values[97:123]
+    if fold:
+        values[65:91] = values[97:123]
     values[list(separators)] = 0
     return values
 
 
 #: Anything but white space: [^\x20\x09-\x0D]+
 PLAIN = _byte_class(bytes([32, *range(9, 14)]))
+#: The same words, with upper-case letters as they are
+EXACT = _byte_class(bytes([32, *range(9, 14)]), fold=False)
 #: ASCII letters and digits and everything beyond ASCII: [^\x00-\x2F\x3A-\x60\x7B-\x7F]+
 #: over texts in lower case
 ALNUM = _byte_class(bytes(b for b in range(128) if not (48 <= b < 58 or 65 <= b < 91 or 97 <= b < 123)))
