@@ -52,3 +52,9 @@ def ranges(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
     starts = np.flatnonzero(np.diff(owner, prepend=owner[:1] + np.uint64(1)))
     for at, end in zip(starts.tolist(), [*starts[1:].tolist(), len(keys)], strict=True):
         yield int(owner[at]), slice(at, end)
+
+
+def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of ``counts`` its number so many times, and the places within it."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)

@@ -15,14 +15,14 @@ from pathlib import Path
 
 KEPT_CHUNKS = 2_000_000
 #: White space as the vocabularies' split patterns understand it
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = rf"(?:[^\W_]+(?=[!-/:-@\[-`{{-~{_SPACE}]|\Z)|[^{_SPACE}]+)"
-_CHUNK = re.compile(rf"[{_SPACE}]*{_WORD}|[{_SPACE}]+")
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_WORD = rf"(?:[^\W_]+(?=[!-/:-@\[-`{{-~{SPACE}]|\Z)|[^{SPACE}]+)"
+_CHUNK = re.compile(rf"[{SPACE}]*{_WORD}|[{SPACE}]+")
 #: Chunks that are one word of Latin letters; only normalisation to lower case changes them
 _PLAIN = re.compile("[ \n]?[A-Za-zß-öø-ÿ]+")
 
 
-def _spelling() -> dict[int, str]:
+def byte_spelling() -> dict[int, str]:
     """How byte-level vocabularies write bytes: printable ones as themselves, the rest
     as the characters from 256 on."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -52,7 +52,7 @@ class Encoder:
         self.lower = "Lowercase" in before
         #: Vocabularies in lower case drop white space, so their chunks need none
         self.chunk = re.compile(_WORD) if self.direct and self.lower else _CHUNK
-        self.model, self.spelling = self.tokenizer.model, _spelling()
+        self.model, self.spelling = self.tokenizer.model, byte_spelling()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null texts have none."""

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.llm.alignment import align_tokenizers
 from tickframe.llm.contamination import benchmark_hits, contaminated
 from tickframe.llm.language import score_texts
 from tickframe.llm.licenses import find_licenses, license_digest
@@ -124,3 +125,10 @@ def repetition_summary(docs: DataFrame) -> DataFrame:
         F.floor(F.lit(1000) * -F.col("longest.less") / F.col("longest.period")).alias("exponent_milli"),
         F.sha2(F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers go together in every document."""
+    found = align_tokenizers(_documents(spark, data_dir), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return found.withColumn("groups_sha256", digest).drop("groups")

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tickframe.llm.blocks import spread
 from tickframe.llm.words import EXACT, grams, hashed_words, mix
 
 MIN_WORDS = 12
@@ -90,12 +91,6 @@ def _pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 
 
-def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each of ``counts`` its number so many times, and the places within it."""
-    owner = np.repeat(np.arange(len(counts)), counts)
-    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-
-
 class _Texts:
     """Word numbers of several texts; ``edges`` are their first words and the end."""
 
@@ -140,7 +135,7 @@ class _Texts:
             own = self.three[anchor[usable]]
             first = np.searchsorted(self.sorted_threes, _pairs(own, low[usable]))
             count = np.searchsorted(self.sorted_threes, _pairs(own, high[usable] - 2)) - first
-            owner, place = _spread(count)
+            owner, place = spread(count)
             other = self.sorted_threes[first[owner] + place] & 0xFFFFFFFF
             number = usable[owner]
             a, b = np.minimum(anchor[number], other), np.maximum(anchor[number], other)
@@ -175,7 +170,7 @@ class _Texts:
                 order = np.argsort(name, kind="stable")
                 first = np.searchsorted(name[order], np.arange(len(example) + 1))
                 own = long[number]
-                owner, nth = _spread(first[own + 1] - first[own])
+                owner, nth = spread(first[own + 1] - first[own])
                 shift = low[order[first[own[owner]] + nth]] - low[example[own[owner]]]
                 found.append(np.stack([start[owner] + shift, end[owner] + shift, period[owner]]))
             symbols = symbols.copy()
