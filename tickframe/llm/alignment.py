@@ -20,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.llm.blocks import BATCH_WORDS, batch_ids, pack, range_bits, ranges, spread, unpack
+from tickframe.llm.blocks import batch_ids, pack, range_bits, ranges, spread, unpack
 from tickframe.llm.encode import SPACE, byte_spelling, read_definition
 from tickframe.llm.shared import stored
 from tickframe.llm.words import buffers, mix, slices
 
-KEPT_CHUNKS = 500_000
+KEPT_CHUNKS = 300_000
+#: Each batch's groups are built as strings in memory
+BATCH_WORDS = 1 << 18
 _MARK = "▁"
 _OTHER_SPACE = SPACE.replace("\t-\r ", "\t\x0b-\r")
 #: White space and the word after it; cut only before a blank or line end that follows a word
@@ -93,8 +95,9 @@ class Aligner:
         by_bytes = {b: i for i, b in reversed(list(enumerate(self.second_bytes))) if not self.second.is_byte(i)}
         #: For each id of the first tokenizer, the second's id with the same bytes, or -1
         self.same = np.array([by_bytes.get(b, -1) for b in self.first_bytes])
-        crossing = re.compile(rb"[^ \n][ \n]")
-        self.chunk = _WHOLE if any(map(crossing.search, self.first_bytes + self.second_bytes)) else _CHUNK
+        crossing = re.compile(rf"[^{SPACE}][ \n]")
+        tokens = (b.decode(errors="replace") for b in self.first_bytes + self.second_bytes)
+        self.chunk = _WHOLE if any(map(crossing.search, tokens)) else _CHUNK
         self.lengths = [np.array([len(b) for b in side]) for side in (self.first_bytes, self.second_bytes)]
         self.digits = [str(i) for i in range(max(self.first_ids, len(pieces)))]
         self.clear()
