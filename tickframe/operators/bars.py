@@ -195,17 +195,52 @@ def intraday_returns(bars: DataFrame) -> DataFrame:
     return days.select("sym", "date", "open", "close", change.alias("day_return"), "realised_vol", "n_returns")
 
 
-def signal_crossings(indicators: DataFrame) -> DataFrame:
+def complete_bars(feed: DataFrame, traded: DataFrame) -> DataFrame:
+    """Bars of both sources, one per (sym, s): the feed's where it has one, else the traded one.
+
+    Symbols without any feed bar are left out. With its own result as ``feed`` nothing is added.
+    """
+    bar = lambda source, rank: F.struct(F.lit(rank).alias("rank"), *PRICE_COLUMNS, F.lit(source).alias("source"))
+    missed = traded.join(feed.select("sym").distinct(), "sym", "left_semi")
+    both = feed.select("sym", "s", bar("feed", 0).alias("_b")).union(missed.select("sym", "s", bar("trades", 1).alias("_b")))
+    return both.groupBy("sym", "s").agg(F.min("_b").alias("_b")).select("sym", "s", *[F.col(f"_b.{c}") for c in (*PRICE_COLUMNS, "source")])
+
+
+CARRIED_SIGNAL_DDL = "sym string, _date date, _side int, _zone int"
+
+
+def signal_day_ends(indicators: DataFrame) -> DataFrame:
+    """Per symbol and day the side of its signal line that MACD was last on, and the last RSI zone."""
+    gap = F.round(F.col("MACD") - F.col("Sig9"), 3)
+    side = F.when(gap > 0, 1).when(gap < 0, -1)
+    return indicators.groupBy("sym", F.to_date("s").alias("_date")).agg(
+        F.max_by(side, F.when(side.isNotNull(), F.col("s"))).alias("_side"),
+        F.max_by(F.coalesce("RSIOVERLINE", F.lit(0)).cast("int"), "s").alias("_zone"))
+
+
+def last_signal_state(day_ends: DataFrame) -> DataFrame:
+    """One row per symbol from its rows of ``signal_day_ends``: its last side and zone.
+
+    The date is the first one there is, so that the row comes before any later bar, even one
+    of the same day."""
+    return day_ends.groupBy("sym").agg(
+        F.max_by("_side", F.when(F.col("_side").isNotNull(), F.col("_date"))).alias("_side"),
+        F.max_by("_zone", "_date").alias("_zone")).withColumn("_date", F.lit("0001-01-01").cast("date"))
+
+
+def signal_crossings(indicators: DataFrame, keep: tuple[str, ...] = (), carried: DataFrame | None = None) -> DataFrame:
     """Bars whose MACD crosses its signal line or whose RSI changes zone.
 
     Each (symbol, day) is looked at by itself, with the side and zone that the
-    symbol's earlier days ended on.
+    symbol's earlier days ended on. ``carried`` has these for rows before ``indicators``
+    (as ``signal_day_ends``, with earlier dates); ``keep`` names further columns to return.
     """
     gap = F.round(F.col("MACD") - F.col("Sig9"), 3)
-    rows = indicators.select("sym", "s", "c", "MACD", "Sig9", "RSI", F.coalesce("RSIOVERLINE", F.lit(0)).cast("int").alias("zone"),
+    rows = indicators.select("sym", "s", "c", "MACD", "Sig9", "RSI", *keep, F.coalesce("RSIOVERLINE", F.lit(0)).cast("int").alias("zone"),
                              F.when(gap > 0, 1).when(gap < 0, -1).alias("_side"), F.to_date("s").alias("_date"))
-    ends = rows.groupBy("sym", "_date").agg(F.max_by("_side", F.when(F.col("_side").isNotNull(), F.col("s"))).alias("_side"),
-                                            F.max_by("zone", "s").alias("_zone"))
+    ends = signal_day_ends(indicators)
+    if carried is not None:
+        ends = ends.unionByName(carried)
     earlier = Window.partitionBy("sym").orderBy("_date").rowsBetween(Window.unboundedPreceding, -1)
     ends = ends.select("sym", "_date", F.last("_side", ignorenulls=True).over(earlier).alias("_day_side"),
                        F.last("_zone").over(earlier).alias("_day_zone"))
@@ -216,4 +251,4 @@ def signal_crossings(indicators: DataFrame) -> DataFrame:
     cross = F.when((F.col("_was") < 0) & (F.col("_side") > 0), "up").when((F.col("_was") > 0) & (F.col("_side") < 0), "down")
     return rows.withColumn("macd_cross", cross).where(
         F.col("zone_before").isNotNull() & (F.col("macd_cross").isNotNull() | (F.col("zone") != F.col("zone_before")))
-    ).select("sym", "s", "c", "MACD", "Sig9", "macd_cross", "RSI", "zone_before", "zone")
+    ).select("sym", "s", "c", "MACD", "Sig9", "macd_cross", "RSI", "zone_before", "zone", *keep)

@@ -44,3 +44,15 @@ def warmup_status(bars: DataFrame, watchlist: DataFrame, list_id: int,
     return out.select("sym", "n_bars", "ready", "ready_s",
                       F.min(F.col("ready").cast("int")).over(everyone).cast("boolean")
                       .alias("all_ready"))
+
+
+def following(signals: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Each signal once for every list that has its symbol at the signal's time ``s``.
+
+    A membership holds from ``added_at`` until before ``removed_at``, which is NULL while it
+    lasts; overlapping and repeated memberships of one list count once.
+    """
+    spans = watchlist.select("list_id", "sym", "added_at", "removed_at").distinct()
+    during = (F.col("added_at") <= F.col("s")) & (F.col("removed_at").isNull() | (F.col("removed_at") > F.col("s")))
+    return (signals.join(spans, "sym").where(during)
+            .select("list_id", "sym", "s", "c", "macd_cross", "zone_before", "zone").distinct())

@@ -45,6 +45,11 @@ def project(sql: str, columns: str, where: str = "") -> str:
     return f"SELECT {columns} FROM ({sql}) q {where}"
 
 
+def crossings(rows_sql: str) -> str:
+    """Signal crossings among the indicator rows that ``rows_sql`` selects."""
+    return load("signal_crossings").replace("{table}", rows_sql)
+
+
 RESTARTED = ("EMA12", "EMA26", "MACD", "Sig9", "Diff", "RSI", "RSIOVERLINE", "ATR")
 
 
@@ -190,5 +195,11 @@ def oracles(symbol: str = "QZX", date: str = "2024-03-05", list_id: int = 1,
             "UNION ALL SELECT s, o, h, l, c, sym, CAST(NULL AS BIGINT), CAST(NULL AS TIMESTAMP), "
             f"conn_id, seq, received_at FROM ({accepted_feed}) f"),
         "symbol_coverage": load("symbol_coverage"),
+        "trades_with_indicators": load("trades_with_indicators").replace("{table}", full),
+        "signal_crossings": crossings(full),
+        "macd_backtest": load("macd_round_trips").replace("{crossings}", crossings(full)).replace("{bars}", load("clean_bars")),
+        "restore_missed_bars": load("completed_bars").replace("{feed}", load("clean_bars")).replace(
+            "{traded}", load("trade_minute_bars").replace("60000000", "1000000")),
     }
+    out["signal_alerts"] = load("watched_crossings").replace("{crossings}", crossings(out["stream_indicators"]))
     return out
