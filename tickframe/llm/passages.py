@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.llm.shared import stored
+from tickframe.llm.shared import passing, slot, stored, table_of
 from tickframe.llm.words import tables, buffers, mix, slices
 
 #: Suffixes with one key that a single task compares; more are compared as table rows
@@ -179,8 +179,8 @@ def remove_repeated_spans(documents: DataFrame, span: int = 400, group: int = GR
     kinds = stored(kinds)
     mixed = kinds.groupBy("key").agg(F.count("*").alias("kinds"), F.min("n").alias("fewest")).where("kinds > 1 and fewest = 1")
     wanted = kinds.join(mixed, "key").select("one.doc", F.struct("key", "around", "left", "right", "one.place").alias("w"))
-    wanted = wanted.groupBy("doc").agg(F.collect_list("w").alias("wanted"))
-    texts = rows.join(wanted, rows.doc_id == wanted.doc).select("text", "wanted").mapInArrow(
+    wanted = stored(wanted.groupBy("doc").agg(F.collect_list("w").alias("wanted")))
+    texts = _only(rows, table_of(wanted, "doc")).join(wanted, F.col("doc_id") == F.col("doc")).select("text", "wanted").mapInArrow(
         _surroundings, "key long, around long, left long, bytes binary")
     hot = mixed.where(F.col("kinds") > group).select("key")
     any_hot = not hot.isEmpty()
@@ -195,5 +195,13 @@ def remove_repeated_spans(documents: DataFrame, span: int = 400, group: int = GR
     whole = kinds.where("n > 1").select("key", "around", F.col("left").alias("before"), F.col("right").alias("after"))
     spans = suffixes.join(reached.union(whole), ["key", "around"]).groupBy("doc").agg(
         F.collect_set(F.struct((F.col("place") - F.col("before")).alias("a"), (F.col("place") + F.col("after")).alias("b"))).alias("spans"))
-    return rows.join(spans, rows.doc_id == spans.doc, "left").select("doc_id", "text", "spans").mapInArrow(
-        _cut, "doc_id long, n_bytes long, n_removed long, removed array<array<long>>, kept binary")
+    # Most texts share nothing: they are not shuffled.
+    sharing = table_of(suffixes, "doc")
+    result = "doc_id long, n_bytes long, n_removed long, removed array<array<long>>, kept binary"
+    none = F.lit(None).cast("array<struct<a: long, b: long>>")
+    return (_only(rows, sharing).join(spans, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "spans").mapInArrow(_cut, result)
+            .union(rows.select("doc_id", "text", none, slot("doc_id")).mapInArrow(lambda r: _cut(passing(sharing, False)(r)), result)))
+
+
+def _only(rows: DataFrame, table: np.ndarray) -> DataFrame:
+    return rows.select("*", slot("doc_id")).mapInArrow(passing(table), rows.schema)
