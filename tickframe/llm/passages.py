@@ -178,17 +178,18 @@ def remove_repeated_spans(documents: DataFrame, span: int = 400, group: int = GR
         F.count("*").alias("n"), F.min(F.struct("doc", "place")).alias("one"))
     kinds = stored(kinds)
     mixed = kinds.groupBy("key").agg(F.count("*").alias("kinds"), F.min("n").alias("fewest")).where("kinds > 1 and fewest = 1")
-    wanted = kinds.join(mixed, "key").select("one.doc", F.struct("key", "around", "left", "right", "one.place").alias("w"))
-    wanted = stored(wanted.groupBy("doc").agg(F.collect_list("w").alias("wanted")))
-    texts = _only(rows, table_of(wanted, "doc")).join(wanted, F.col("doc_id") == F.col("doc")).select("text", "wanted").mapInArrow(
-        _surroundings, "key long, around long, left long, bytes binary")
-    hot = mixed.where(F.col("kinds") > group).select("key")
-    any_hot = not hot.isEmpty()
-    few = texts.join(hot, "key", "left_anti") if any_hot else texts
-    reached = few.repartition("key").sortWithinPartitions("key").mapInArrow(
+    wanted = stored(kinds.join(mixed, "key").select("one.doc", "kinds", F.struct("key", "around", "left", "right", "one.place").alias("w")))
+
+    def surroundings(of: DataFrame) -> DataFrame:
+        own = stored(of.groupBy("doc").agg(F.collect_list("w").alias("wanted")))
+        return _only(rows, table_of(own, "doc")).join(own, F.col("doc_id") == F.col("doc")).select("text", "wanted").mapInArrow(
+            _surroundings, "key long, around long, left long, bytes binary")
+
+    reached = surroundings(wanted.where(F.col("kinds") <= group)).repartition("key").sortWithinPartitions("key").mapInArrow(
         _compared(span, key), "key long, around long, before long, after long")
-    if any_hot:
-        each = stored(texts.join(hot, "key", "left_semi").mapInArrow(_spread(span, key), "key long, around long, begin long, print long"))
+    hot = wanted.where(F.col("kinds") > group)
+    if not hot.isEmpty():
+        each = stored(surroundings(hot).mapInArrow(_spread(span, key), "key long, around long, begin long, print long"))
         twice = each.groupBy("key", "begin", "print").agg(F.count("*").alias("n")).where("n > 1").drop("n")
         reached = reached.union(each.join(twice, ["key", "begin", "print"]).groupBy("key", "around").agg(
             F.max("begin").alias("before"), (span - F.min("begin")).alias("after")))
