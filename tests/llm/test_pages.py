@@ -1,5 +1,7 @@
 """Main text of made-up web pages of several layouts."""
 
+import time
+
 import pytest
 
 from tickframe.llm.pages import extract_main_text, main_text
@@ -50,6 +52,31 @@ def test_menus_between_parts_of_the_article():
     assert main_text(html).split("\n") == ["Flood"] + [SENTENCE] * 10
 
 
+@pytest.mark.parametrize("name", [
+    "comment-list", "comments-area", "post_comments", "cookie-consent", "ad-slot", "site-footer", "main-menu", "related-posts"])
+def test_parts_named_by_several_words(name):
+    html = f"<body><div><h1>Flood</h1><p>{SENTENCE}</p><p>{SENTENCE} {SENTENCE}</p></div><div class='{name}'><p>{SENTENCE}</p></div></body>"
+    assert main_text(html) == f"Flood\n{SENTENCE}\n{SENTENCE} {SENTENCE}"
+
+
+def test_long_replies_never_replace_a_short_article():
+    html = f"<body><div><h1>Flood</h1><p>{SENTENCE}</p></div><div id=comments>{f'<div><b>Ann</b><p>{SENTENCE} {SENTENCE}</p></div>' * 12}</div></body>"
+    assert main_text(html) == f"Flood\n{SENTENCE}"
+
+
+@pytest.mark.parametrize("end", [
+    "<a " + "x='1' " * 1000, "<a " + 'x="1" ' * 1000 + 'y="', "<a <b " * 50_000, "<div>" * 100_000, "<div>a. " * 20_000 + "</p>" * 20_000,
+    "<b>" * 50_000 + "<p>" * 50_000, "<a title=\"" * 50_000, "<!" * 50_000, "</" * 50_000, "<script " * 20_000])
+def test_pages_cut_off_anywhere_end_soon(end):
+    start = time.process_time()
+    assert main_text(f"<p>{SENTENCE}</p>{end}").startswith(SENTENCE)
+    assert time.process_time() - start < 5
+
+
+def test_quotes_count_in_attributes_only():
+    assert main_text(f"<p title='a > b' data-x=\">\">{SENTENCE}</p><p \">It's five o'clock.</p>") == f"{SENTENCE}\nIt's five o'clock."
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "plain, text."), (4, "u", "<p>cut off, <a hre"), (5, "u", "</b></p>"), (None, "u", "<p>a &am")]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()

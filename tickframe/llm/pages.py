@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)>", re.S | re.I)
+    # Quotes count after an equals sign only. The page's end closes a tag, and nothing is tried twice.
+    r"|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _MARKS = re.compile(r"[.,;:!?。，、؟]")
 _SPACES = re.compile(r"\s+")
@@ -31,12 +32,16 @@ _VOID = set("area base br col embed hr img input link meta source track wbr".spl
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
               "strong sub sup time tt u var wbr".split())
 _LEFT_OUT = set("head nav footer aside button select menu dialog".split())
-#: Class names, ids and roles of elements outside an article; names of several words count if all of them are listed
+#: Class names, ids and roles of elements outside an article; of names of several words, the first or last is listed
 _LEFT_OUT_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer "
                       "menu modal nav navbar navigation newsletter notice pagination popup promo related replies share "
                       "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 #: Those of readers' replies, which can be longer than the article
 _REPLIES = set("comment comments disqus replies".split())
+#: First words of names that say what is around or about an element, as in has-sidebar or category-social
+_ABOUT = set("category has hide hides is no show tag with without".split())
+#: Elements nested deeper become siblings, as in browsers
+_DEEPEST = 512
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Elements that are parts of an article, never all of it
 _PARTS = _INLINE | _HEADINGS | set("p li blockquote pre td tr tbody ul ol".split())
@@ -45,16 +50,21 @@ _ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td"
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "out", "path", "named", "replies", "header")
+    __slots__ = ("tag", "parent", "out", "path", "depth", "block", "named", "replies", "marked", "header")
 
-    def __init__(self, tag: str, parent: _Node | None, out: bool, names: set[str] = frozenset()):
+    def __init__(self, tag: str, parent: _Node | None, out: bool, names: set[str], paths: dict[tuple[int, str], int]):
         self.tag, self.parent, self.out = tag, parent, out
-        self.path = (parent.path if parent else "") + "/" + tag
+        #: number of its path of tags from the root
+        self.path = paths.setdefault((parent.path if parent else -1, tag), len(paths))
+        self.depth = parent.depth + 1 if parent else 0
+        #: the innermost element around it, or itself, that begins a block
+        self.block = parent.block if parent and tag in _INLINE else self
         #: the innermost element around it, or itself, whose name speaks against it
         self.named = self if names else parent.named if parent else None
         self.replies = bool(names & _REPLIES)
+        self.marked = tag in ("article", "main") or bool(parent and parent.marked)
         #: in a header outside marked articles: that of a part of the site, or of an unmarked article
-        self.header = bool(parent and parent.header) or tag == "header" and not any(t in self.path for t in ("/article", "/main"))
+        self.header = bool(parent and parent.header) or tag == "header" and not self.marked
 
     def upward(self) -> Iterator[_Node]:
         node = self
@@ -67,19 +77,21 @@ class _Node:
 
 
 def _listed(attributes: str) -> set[str]:
-    """The words of those names in a tag's attributes that consist of listed words only."""
+    """The listed words that names in a tag's attributes begin or end with."""
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower().split()
-    words = [set(re.split(r"[-_]+", name.strip("-_"))) for name in names]
-    return set().union(*(w for w in words if w <= _LEFT_OUT_NAMES))
+    words = [re.split(r"[-_]+", name.strip("-_")) for name in names]
+    return {w for own in words if own[0] not in _ABOUT for w in (own[0], own[-1])} & _LEFT_OUT_NAMES
 
 
 def _without_named(found: list[tuple[_Node, int, str]], articles: list[_Node]) -> list[tuple[_Node, int, str]]:
     """The texts outside elements whose names speak against them.
 
-    A name is only a hint: it doesn't count on an element that holds most of the page's
-    running text, unless a marked article stands elsewhere.
+    Readers' replies go, however long, if any running text stands outside all such elements.
+    Otherwise a name is only a hint: it doesn't count on an element that holds most of the
+    page's running text, unless a marked article stands elsewhere.
     """
-    for replies, most in ((True, 0.9), (False, 0.5)):
+    other = any(not node.named and _MARKS.search(text) for node, _, text in found)
+    for replies in (True, False):
         held: Counter = Counter()
         total = 0
         for node, _, text in found:
@@ -93,7 +105,7 @@ def _without_named(found: list[tuple[_Node, int, str]], articles: list[_Node]) -
 
         def dropped(named: _Node | None) -> bool:
             if named not in gone:
-                counts = named.replies == replies and (held[named] <= most * total or any(
+                counts = named.replies == replies and (replies and other or held[named] <= total / 2 or any(
                     named not in a.upward() and a not in named.upward() for a in articles))
                 gone[named] = counts or dropped(named.parent.named)
             return gone[named]
@@ -105,7 +117,8 @@ def _without_named(found: list[tuple[_Node, int, str]], articles: list[_Node]) -
 def _text_nodes(html: str) -> list[tuple[_Node, int, str]]:
     """(element, block number, text) of every text outside elements that are left out."""
     at, block, found, articles = 0, 0, [], []
-    here = _Node("", None, False)
+    paths: dict[tuple[int, str], int] = {}
+    here = _Node("", None, False, set(), paths)
 
     def text(raw: str) -> None:
         if raw and not here.out:
@@ -130,19 +143,18 @@ def _text_nodes(html: str) -> list[tuple[_Node, int, str]]:
             continue
         if tag in _VOID:
             continue
-        ends = {"p"} if tag not in _INLINE else set()
-        node = here
-        while node.parent and (node.tag in _INLINE or node.tag in ends | _ENDS.get(tag, set())) and tag not in _INLINE:
-            if node.tag in ends | _ENDS.get(tag, set()):
-                here = node.parent
-            node = node.parent
+        if tag not in _INLINE:
+            ends = {"p"} | _ENDS.get(tag, set())
+            while here.block.parent and here.block.tag in ends:
+                here = here.block.parent
         # a heading's id is made from its words
         names = _listed(token[4]) if "=" in token[4] and tag not in _HEADINGS | {"body", "html"} else set()
         out = here.out or tag in _LEFT_OUT or tag == "header" and here.tag in ("", "html", "body")
-        here = _Node(tag, here, out and tag not in ("body", "html"), names | ({tag} if tag == "form" else set()))
+        around = here if here.depth < _DEEPEST else here.parent
+        here = _Node(tag, around, out and tag not in ("body", "html"), names | ({tag} if tag == "form" else set()), paths)
         if tag == "article" and not here.out:
             articles.append(here)
-    text(re.sub(r"<[/!a-zA-Z][^>]*\Z", "", html[at:]))  # without a tag that the page's end cuts off
+    text(re.sub(r"<[/!?][^>]*\Z", "", html[at:]))  # without a mark that the page's end cuts off
     return _without_named(found, articles) if any(node.named for node, _, _ in found) else found
 
 
@@ -167,14 +179,17 @@ def _article(nodes: list[tuple[_Node, int, str]]) -> list[bool]:
     smooth = [np.convolve(np.pad(r, 2), bell, "valid") for r in ratio]
     score = smooth[0] * (1 + smooth[1]) * (lengths > 0)
     weight: Counter = Counter()
+    least = 0.1 * score.max()
     for (node, _, _), s, n in zip(nodes, score, lengths, strict=True):
-        if n and s >= 0.1 * score.max():
-            for up in node.upward():
-                weight[up] += n
+        if n and s >= least:
+            weight[node] += n
+    for node, n in list(weight.items()):
+        while node := node.parent:
+            weight[node] += n
     if not weight:
         return [False] * len(nodes)
     most = 0.8 * max(weight.values())
-    core = max((n for n in weight if weight[n] >= most), key=lambda n: n.path.count("/"))
+    core = max((n for n in weight if weight[n] >= most), key=lambda n: n.depth)
     while core.parent and core.tag in _PARTS:
         core = core.parent
     marked = next((n for n in core.upward() if n.tag == "article"), None)
