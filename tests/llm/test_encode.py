@@ -14,7 +14,7 @@ from tickframe.llm.packing import pack
 from tickframe.llm.tokenfiles import pack_ids, read_ids, token_file_index, write_token_files
 
 ODD = [None, "", " ", "a", "it's  fine\t\n\n x", "  lead", "trail  ", "É́   \x1c!\x1c ẞ ΑΣ ΑΣ　b", "<|endoftext|> <|startoftext|>",
-       "1234 abc123 ,,, \r\n \t", "x" * 3000, "don't we'll", "🙂🙂 中文 字"]
+       "a <|endoftext|> b", "x<|endoftext|>  y", "İ.", "DİYARBAKIRİ. İ, aİ!b İİ? İa.", "1234 abc123 ,,, \r\n \t", "x" * 3000, "don't we'll", "🙂🙂 中文 字"]
 
 
 def texts():
@@ -26,7 +26,6 @@ def texts():
 
 def direct(file, rows, end):
     own = Tokenizer.from_file(file)
-    own.encode_special_tokens = True
     return [own.encode(t or "", add_special_tokens=False).ids + [end] for t in rows]
 
 

@@ -5,8 +5,9 @@ import re
 
 import pytest
 
-from tickframe.llm.licenses import NAMES, Automaton, find_licenses, license_digest
+from tickframe.llm.licenses import Automaton, find_licenses, license_digest
 
+BASE = {"gpl": "gnu general public license", "apache": "apache license", "cc-by": "cc by", "mit": "mit license"}
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
@@ -18,13 +19,14 @@ def test_markup(text, end):
 
 def test_names_equal_search_of_every_place(documents):
     rng = random.Random(6)
-    pool = "gnu general public license apache mit cc by GNU License Éa 2.0".split() + list(NAMES.values())
-    texts = [None, "", "Licensed under CC BY-NC 4.0.", "Released under the MIT License."]
+    pool = "gnu general public license apache mit cc by GNU License Éa 2.0 license” “mit".split() + list(BASE.values())
+    texts = [None, "", "Licensed under CC BY-NC 4.0.", "Released under the MIT License.", "a “great MIT License”", "Creative Commons Attribution",
+             "long " * 50_000 + "mit license"]
     texts += [rng.choice([" ", "-", "\n"]).join(rng.choices(pool, k=rng.randint(1, 60))) for _ in range(80)]
     rows = license_digest(find_licenses(documents(texts))).orderBy("doc_id").collect()
     for text, row in zip(texts, rows, strict=True):
         words = WORD.findall("".join(c.lower() if c.isascii() else c for c in text or ""))
-        places = [(i, label) for label, name in NAMES.items() for i in range(len(words)) if words[i : i + len(name.split())] == name.split()]
+        places = [(i, label) for label, name in BASE.items() for i in range(len(words)) if words[i : i + len(name.split())] == name.split()]
         starts = [i for i, _ in places]
         assert (row.n_words, row.n_base, row.first_word, row.last_word) == (
             len(words), len(places), min(starts, default=None), max(starts, default=None))

@@ -2,7 +2,8 @@
 
 Byte-pair vocabularies never merge across the start of white space, nor from a letter to
 an ASCII mark, so a text's ids are those of its chunks in order: white space and the word
-after it, then the marks. A worker process keeps the ids of chunks it has seen, up to
+after it, then the marks. Texts with a vocabulary's special tokens are encoded whole, as the
+library reads these wherever they stand. A worker process keeps the ids of chunks it has seen, up to
 ``KEPT_CHUNKS``; beyond that it starts anew.
 """
 
@@ -16,7 +17,8 @@ from pathlib import Path
 KEPT_CHUNKS = 2_000_000
 #: White space as the vocabularies' split patterns understand it
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = rf"(?:[^\W_]+(?=[!-/:-@\[-`{{-~{SPACE}]|\Z)|[^{SPACE}]+)"
+#: Letters up to a mark, or all up to white space; the lower case of İ ends in a mark that joins the next
+_WORD = rf"(?:[^\W_]+(?<!İ)(?=[!-/:-@\[-`{{-~{SPACE}]|\Z)|[^{SPACE}]+)"
 _CHUNK = re.compile(rf"[{SPACE}]*{_WORD}|[{SPACE}]+")
 #: Chunks that are one word of Latin letters; only normalisation to lower case changes them
 _PLAIN = re.compile("[ \n]?[A-Za-zß-öø-ÿ]+")
@@ -37,12 +39,12 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.width = id_width(self.vocabulary)
         self.kept: dict[str, bytes] = {}
         self.letter = "H" if self.width == 2 else "I"
         parts = json.loads(definition)
+        self.special = [token["content"] for token in parts["added_tokens"]]
         kinds = lambda part: [p["type"] for p in part.get("normalizers", part.get("pretokenizers", [part]))] if part else []
         before, split = kinds(parts["normalizer"]), kinds(parts["pre_tokenizer"])
         #: Plain words may go straight to the merge table, without alignment to the text
@@ -56,7 +58,9 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null texts have none."""
-        chunks = [self.chunk.findall(t) if t else [] for t in texts]
+        whole = {t: array(self.letter, self.tokenizer.encode(t, add_special_tokens=False).ids).tobytes()
+                 for t in texts if t and any(token in t for token in self.special)}
+        chunks = [self.chunk.findall(t) if t and t not in whole else [] for t in texts]
         if len(self.kept) > KEPT_CHUNKS:
             self.kept.clear()
         kept = self.kept
@@ -76,7 +80,7 @@ class Encoder:
             part = new[at : at + 10_000]
             for chunk, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
                 kept[chunk] = array(self.letter, found.ids).tobytes()
-        return [b"".join(map(kept.__getitem__, text)) for text in chunks]
+        return [whole[t] if t in whole else b"".join(map(kept.__getitem__, own)) for t, own in zip(texts, chunks, strict=True)]
 
 
 def id_width(vocabulary: int) -> int:

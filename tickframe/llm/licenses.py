@@ -17,14 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Names of licences: the shortest wording that counts
+#: Names of licences: the shortest wording that counts. Their words must stand exactly so
 NAMES = {
     "gpl": "gnu general public license",
     "apache": "apache license",
     "cc-by": "cc by",
-    "creative-commons": "creative commons attribution",
     "mit": "mit license",
 }
+#: Wordings that say less than a notice
+MENTIONS = {"creative-commons": "creative commons attribution"}
 
 _GNU = "gnu [[lesser]] [[library]] [[affero]] general public license"
 _NO_WARRANTY = (
@@ -86,7 +87,7 @@ NOTICES = {
 
 #: Words of a text in lower case; bytes, so that only A-Z were changed
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-#: The bytes of curly quotes, which count as part of a word
+#: The bytes of curly quotes, which count as part of a word; notices are found in spite of them
 _QUOTES = "“”‘’".encode()
 _MARKUP = re.compile(r"\[\[|\]\]|\{\d+\}|[^\s\[\]{}]+")
 
@@ -94,7 +95,9 @@ _MARKUP = re.compile(r"\[\[|\]\]|\{\d+\}|[^\s\[\]{}]+")
 class Automaton:
     """All templates at once; ``longest`` runs it from one word on."""
 
-    def __init__(self, templates: dict[str, str]):
+    def __init__(self, templates: dict[str, str], ignored: bytes = b""):
+        """``ignored`` bytes around words don't count."""
+        self.ignored = ignored
         self.words: list[dict[bytes | None, int]] = []
         self.skips: list[set[int]] = []
         self.labels: dict[int, str] = {}
@@ -156,7 +159,7 @@ class Automaton:
         """Labels of the templates that match from word ``at`` on, each with its longest end."""
         states, found = self.start, {}
         for i in range(at, len(words)):
-            word = words[i] if words[i] in self.known else words[i].strip(_QUOTES)
+            word = words[i] if words[i] in self.known else words[i].strip(self.ignored)
             word = word if word in self.known else None
             key = (states, word)
             if key not in self.next:
@@ -172,17 +175,15 @@ class Automaton:
 
 def _scan(names: dict[str, str], notices: dict[str, str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = Automaton({**names, **notices})
-        first = automaton.first
+        exact, loose = Automaton(names), Automaton(notices, _QUOTES)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part, rows = batch.slice(at, 256), []
                 for text in part.column(1).to_pylist():
                     words = _WORD.findall((text or "").encode().lower())
-                    places, spans = [], []
-                    for i in [i for i, w in enumerate(words) if w in first]:
-                        for label, end in automaton.matches(words, i).items():
-                            (places if label in names else spans).append({"label": label, "start": i, "end": end})
+                    places, spans = (
+                        [{"label": label, "start": i, "end": end} for i in [i for i, w in enumerate(words) if w in automaton.first]
+                         for label, end in automaton.matches(words, i).items()] for automaton in (exact, loose))
                     rows.append((len(words), places, spans))
                 kind = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
                 n, places, spans = zip(*rows, strict=True)
@@ -191,7 +192,8 @@ def _scan(names: dict[str, str], notices: dict[str, str]):
     return run
 
 
-def find_licenses(documents: DataFrame, names: dict[str, str] = NAMES, notices: dict[str, str] = NOTICES) -> DataFrame:
+def find_licenses(documents: DataFrame, names: dict[str, str] = NAMES,
+                  notices: dict[str, str] = {**MENTIONS, **NOTICES}) -> DataFrame:
     """One row per document (doc_id, text): doc_id, n_words, names, notices.
 
     ``names`` and ``notices`` list every place of a match as (label, start, end) in words
@@ -207,11 +209,12 @@ def find_licenses(documents: DataFrame, names: dict[str, str] = NAMES, notices:
 def license_digest(found: DataFrame) -> DataFrame:
     """Per document: n_base names in all, where the first and last begin, and the labels.
 
-    score: 1 with a complete notice, 0.5 with a name alone, else 0.
+    score: 1 with a complete notice, 0.5 with a name or mention alone, else 0.
     """
+    notices = F.filter("notices", lambda n: ~n["label"].isin(*MENTIONS))
     labels = lambda *columns: F.array_join(F.array_sort(F.array_distinct(F.concat(*(F.col(c)["label"] for c in columns)))), ",")
     return found.select(
         "doc_id", "n_words", F.size("names").cast("long").alias("n_base"), F.array_min(F.col("names")["start"]).alias("first_word"),
         F.array_max(F.col("names")["start"]).alias("last_word"), labels("names").alias("base_labels"),
         labels("names", "notices").alias("labels"),
-        F.when(F.size("notices") > 0, 1.0).when(F.size("names") > 0, 0.5).otherwise(0.0).alias("score"))
+        F.when(F.size(notices) > 0, 1.0).when(F.size("names") + F.size("notices") > 0, 0.5).otherwise(0.0).alias("score"))
