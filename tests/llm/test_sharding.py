@@ -37,8 +37,17 @@ def test_files(documents, spark):
     path = run_dir(spark, "shards-test")
     write_shards(documents(["x" * 40] * 50), path, 200)
     found = spark.read.parquet(path)
+    assigned = assign_shards(documents(["x" * 40] * 50), 200).collect()
+    assert {(r.doc_id, r.shard) for r in found.collect()} == {(r.doc_id, "p" + r.shard) for r in assigned}
     assert found.count() == 50 and found.select("_metadata.file_path").distinct().count() == found.select("shard").distinct().count()
 
 
+def test_own_columns(spark):
+    rows = spark.createDataFrame([(1, "ab", 7, 8, "mine", 9)], "doc_id long, text string, depth int, _hash int, Shard string, hash int")
+    found = assign_shards(rows, 10)
+    assert found.columns == ["doc_id", "text", "depth", "_hash", "hash", "text_bytes", "shard_bits", "shard"]
+    assert found.first()[:] == (1, "ab", 7, 8, 9, 2, 0, "")
+
+
 def test_empty_table(documents):
     assert assign_shards(documents([]), 10).collect() == []

@@ -79,14 +79,14 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = 60) -> DataFrame:
     """``documents`` (doc_id, text, ...) without the later copies of repeated line runs.
 
     All rows and columns stay; texts lose whole lines and may become empty. Rows with a
-    null doc_id or text stay as they are. Runs with fewer than ``min_chars`` characters stay, but
+    null doc_id or text stay as they are. Columns may have any names. Runs with fewer than ``min_chars`` characters stay, but
     for lines of two words or more that several documents have.
     """
-    removed = repeated_lines(documents, min_chars).groupBy("doc").agg(F.collect_set("line").alias("_removed_lines"))
-    lines = F.split("text", "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_removed_lines")
-    joined = documents.join(removed, documents.doc_id == removed.doc, "left")
-    text = F.when(F.col("_removed_lines").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get("_text_lines", i)), "\n"))
-    return joined.withColumn("_text_lines", F.when(F.col("_removed_lines").isNotNull(), lines)).select(
-        *(text.alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns))
+    removed = repeated_lines(documents, min_chars).groupBy("doc").agg(F.collect_set("line").alias("removed"))
+    rows = documents.select(F.struct("*").alias("row")).join(removed, F.col("row.doc_id") == F.col("doc"), "left")
+    lines = F.split("row.text", "\n", -1)
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(
+        F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n"))
+    return rows.withColumn("lines", F.when(F.col("removed").isNotNull(), lines)).select(
+        *(text.alias("text") if c == "text" else F.col("row")[c].alias(c) for c in documents.columns))

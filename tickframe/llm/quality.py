@@ -22,6 +22,8 @@ COMMON_WORDS = {
 }
 
 MIN_WORDS = 50
+#: Values of lang with a reference of their own; bounds what every task receives to about 100 KB
+LANGUAGES = 256
 #: Character classes other than letters: spaces, symbols, upper-case letters, digits, marks
 _CLASSES = {" ": _SPACE, "#": _SYMBOLS, "A": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0": "0123456789", ".": ".,;:!?'\"()[]{}-_/\\@+=~^`"}
 
@@ -84,7 +86,7 @@ def measures(documents: DataFrame) -> DataFrame:
 
 
 def references(documents: DataFrame) -> DataFrame:
-    """Median histograms per language (lang and two arrays) over all documents long enough to
+    """Median histograms per language (lang, n_texts and two arrays) over all documents long enough to
     be judged, which a minority of junk doesn't move; one row for each value of lang, null included.
     Languages outside ``COMMON_WORDS`` have an empty word histogram."""
     measured = measures(documents.select("text", "lang"))
@@ -92,7 +94,7 @@ def references(documents: DataFrame) -> DataFrame:
     sizes = {"character_shares": len(_CLASSES) + 1, "word_shares": widest}
     medians = [F.array_compact(F.array(*(F.percentile_approx(F.get(c, F.lit(i)), 0.5, 1000) for i in range(n)))).alias(c.split("_")[0] + "_reference")
              for c, n in sizes.items()]
-    return measured.where(F.col("n_words") >= MIN_WORDS).groupBy("lang").agg(*medians)
+    return measured.where(F.col("n_words") >= MIN_WORDS).groupBy("lang").agg(F.count("*").alias("n_texts"), *medians)
 
 
 def divergence(p: Column, q: Column) -> Column:
@@ -110,15 +112,18 @@ def judge(documents: DataFrame, character_limit: float = 0.03, word_limit: float
     kept: not base_failed, and neither divergence beyond its limit. The limits hold for long
     texts and widen for short ones, whose histograms stray by chance in proportion to
     1 / n_words. Words are compared in the languages of ``COMMON_WORDS`` only. Texts without
-    lang are compared with the nearest character histogram of any language.
+    lang, or with one beyond the ``LANGUAGES`` that have most texts, are compared with the nearest
+    character histogram of any language. Own columns named like a result, or beginning with an
+    underscore, don't come back.
     """
     known = F.col("lang").isNotNull()
     named = F.collect_list(F.when(known, F.col("character_reference")))
-    all_references = references(documents).agg(
+    all_references = references(documents).orderBy(known.desc(), F.desc("n_texts"), "lang").limit(LANGUAGES).agg(
         F.map_from_entries(F.collect_list(F.when(known, F.struct("lang", F.struct("character_reference", "word_reference"))))).alias("_by_lang"),
         F.when(F.size(named) > 0, named).otherwise(F.collect_list("character_reference")).alias("_any_lang"))
     frame = measures(documents).crossJoin(F.broadcast(all_references))
     own = F.col("_by_lang")[F.col("lang")]
+    known = own.isNotNull()
     nearest = F.array_min(F.transform("_any_lang", lambda reference: divergence(F.col("character_shares"), reference)))
     frame = frame.withColumns({
         "character_divergence": F.when(known, divergence(F.col("character_shares"), own["character_reference"])).otherwise(nearest),

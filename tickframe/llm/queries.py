@@ -21,7 +21,7 @@ from tickframe.llm.pages import extract_main_text
 from tickframe.llm.passages import remove_repeated_spans
 from tickframe.llm.quality import judge
 from tickframe.llm.repetition import find_repetition
-from tickframe.llm.sharding import assign_shards
+from tickframe.llm.sharding import write_shards
 from tickframe.llm.similar import similar_groups
 from tickframe.llm.tokenfiles import token_file_index, write_token_files
 from tickframe.session import run_dir
@@ -68,8 +68,10 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document, none over ``SHARD_BYTES``."""
-    return assign_shards(_documents(spark, data_dir), SHARD_BYTES).select("doc_id", "text_bytes", "shard_bits", "shard")
+    """All documents written in shards of at most ``SHARD_BYTES``, and the shard of each read back."""
+    path = run_dir(spark, "document_shards", data_dir)
+    write_shards(_documents(spark, data_dir), path, SHARD_BYTES)
+    return spark.read.parquet(path).select("doc_id", "text_bytes", "shard_bits", F.substring("shard", 2, 64).alias("shard"))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

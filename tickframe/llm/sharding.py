@@ -30,7 +30,7 @@ def assign_shards(documents: DataFrame, limit: int) -> DataFrame:
     ``shard`` is the shard's prefix as shard_bits binary digits ('' while all fit in one).
     Every shard's texts have ``limit`` bytes at most, unless it holds one longer document
     or rows that can't be told apart (equal doc_id, or equal text where doc_id is null).
-    A null text has no bytes.
+    A null text has no bytes. Own columns named like one of the three new ones give way to them.
     """
     key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64("text"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
@@ -54,14 +54,15 @@ def assign_shards(documents: DataFrame, limit: int) -> DataFrame:
             break
         low, bits = bits + 1, min(64, bits + AHEAD)
     directory = reduce(DataFrame.union, done)
-    digits = F.substring(F.lpad(F.bin("_hash"), 64, "0"), F.lit(1), F.col("depth"))
-    return documents.withColumn("_hash", key).join(directory, F.col("_hash") == directory.hash).select(
-        *(documents[c] for c in documents.columns), size.alias("text_bytes"), F.col("depth").alias("shard_bits"),
-        digits.alias("shard"))
+    new = {"text_bytes": F.col("bytes"), "shard_bits": F.col("depth"),
+           "shard": F.substring(F.lpad(F.bin("hash"), 64, "0"), F.lit(1), F.col("depth"))}
+    rows = documents.select(key.alias("hash"), size.alias("bytes"), F.struct("*").alias("row")).join(directory, "hash")
+    return rows.select(*(F.col("row")[c].alias(c) for c in documents.columns if c.lower() not in new),
+                       *(value.alias(name) for name, value in new.items()))
 
 
 def write_shards(documents: DataFrame, path: str, limit: int) -> None:
     """Write ``documents`` to a new folder, one folder and file for each shard:
-    shard=p<prefix>."""
+    shard=p<prefix>. The columns are those of ``assign_shards``."""
     rows = assign_shards(documents, limit).withColumn("shard", F.concat(F.lit("p"), "shard"))
     (rows.repartition("shard").sortWithinPartitions("shard").write.partitionBy("shard").parquet(path))
