@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, data_dir) and returns a table; ``run`` writes it as Parquet
 under the shared work folder and the next stage reads it from there. All stages but the
-last return the columns of ``documents``.
+last return the columns of ``documents``, and own columns with them. Rows with a null or empty
+text go at the first stage, of repeated rows one stays at the third, and an empty table
+stays empty.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ from tickframe.session import run_dir
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return judge(docs).where("kept").select(*docs.columns)
+    """Documents that pass the quality rules. Their own columns come back as they were, whatever their names."""
+    return judge(docs.select("text", "lang", F.struct("*").alias("document"))).where("kept").select("document.*")
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
