@@ -3,12 +3,19 @@
 A shard holds the documents whose hash begins with certain bits. Starting from one shard
 for everything, only shards over the limit split, on the next bit. Byte sums per prefix
 decide that, so no shard's documents are gathered to find out.
+
+The directory of shards goes to every task: 9 bytes for each shard, which is less than a
+millionth of the texts while shards hold 64 MB. Documents find their shard there without
+a join, and only move to be written.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +31,24 @@ def _prefix(value: str, drop: Column) -> Column:
     return F.when(drop >= 64, F.lit(0)).otherwise(shifted).cast("long")
 
 
+def _depth_in(directory: DataFrame) -> Callable[[Column], Column]:
+    """How many bits the shard of a hash has, by a directory (prefix, depth) of all shards."""
+    table = directory.toArrow()
+    depths = table["depth"].to_numpy().astype(np.uint8)
+    free = (64 - depths).astype(np.uint64)
+    # a shift by all 64 bits is undefined; the only shard with no bits begins at 0
+    starts = np.where(depths == 0, np.uint64(0), table["prefix"].to_numpy().astype(np.uint64) << np.minimum(free, np.uint64(63)))
+    order = np.argsort(starts)
+    starts, depths = starts[order], depths[order]
+
+    @F.pandas_udf("int")
+    def depth(hashes: pd.Series) -> pd.Series:
+        at = np.searchsorted(starts, hashes.to_numpy().astype(np.uint64), "right") - 1
+        return pd.Series(depths[at].astype(np.int32))
+
+    return depth
+
+
 def assign_shards(documents: DataFrame, limit: int) -> DataFrame:
     """``documents`` (doc_id, text, ...) with text_bytes, shard_bits and shard.
 
@@ -46,17 +71,17 @@ def assign_shards(documents: DataFrame, limit: int) -> DataFrame:
         fits = above.groupBy("depth", "prefix").agg(F.sum("bytes").alias("b"), F.sum("keys").alias("k")).where(
             (F.col("b") <= limit) | (F.col("k") == 1))
         closed = above.join(fits, ["depth", "prefix"]).groupBy("cell").agg(F.min("depth").alias("depth"))
-        cell = _prefix("hash", F.lit(64 - bits))
-        placed = stored(open_hashes.withColumn("cell", cell).join(closed, "cell", "left"))
-        done.append(placed.where("depth is not null").select("hash", "depth"))
-        open_hashes = placed.where("depth is null").select("hash", "bytes")
+        closed = stored(closed)
+        done.append(closed.select(_prefix("cell", F.lit(bits) - F.col("depth")).alias("prefix"), "depth").distinct())
+        open_hashes = stored(open_hashes.withColumn("cell", _prefix("hash", F.lit(64 - bits))).join(
+            closed, "cell", "left_anti").select("hash", "bytes"))
         if bits == 64 or open_hashes.isEmpty():
             break
         low, bits = bits + 1, min(64, bits + AHEAD)
-    directory = reduce(DataFrame.union, done)
+    depth = _depth_in(reduce(DataFrame.union, done))
     new = {"text_bytes": F.col("bytes"), "shard_bits": F.col("depth"),
            "shard": F.substring(F.lpad(F.bin("hash"), 64, "0"), F.lit(1), F.col("depth"))}
-    rows = documents.select(key.alias("hash"), size.alias("bytes"), F.struct("*").alias("row")).join(directory, "hash")
+    rows = documents.select(key.alias("hash"), size.alias("bytes"), F.struct("*").alias("row")).withColumn("depth", depth("hash"))
     return rows.select(*(F.col("row")[c].alias(c) for c in documents.columns if c.lower() not in new),
                        *(value.alias(name) for name, value in new.items()))
 
