@@ -67,6 +67,18 @@ def test_backfill_takes_late_bars_of_finished_days(spark):
             same(incremental.indicator_backfill_by_range(spark, folder), batch.indicator_table(spark, folder))
 
 
+def test_further_runs_append_only_new_feed_bars(spark):
+    folder = tempfile.mkdtemp(prefix="frames-", dir="/tmp")
+    landed(spark, folder, "raw_bars", [(START, 1.0, 2.0, 1.0, 2.0, "A", 1, START)], BARS, 0)
+    for part in range(2):
+        at = START + dt.timedelta(seconds=part)
+        frame = f'[{{"sym":"A","s":{int(at.timestamp() * 1000)},"o":1,"h":2,"l":1,"c":2}}]'
+        landed(spark, folder, "feed_frames", [(at, 7, part, frame)] * 2, "received_at timestamp, conn_id long, seq long, value string", part)
+        for _ in range(2):
+            rows = streams.append_bars(spark, folder).collect()
+            assert sorted((r.batch_id or 0, r.seq or 0) for r in rows) == sorted([(1, 0)] + [(0, p) for p in range(part + 1)] * 2)
+
+
 def test_interrupted_write_is_never_read(spark):
     table = tempfile.mkdtemp(prefix="table-", dir="/tmp")
     rows = spark.range(5)

@@ -420,22 +420,6 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.quality_report(read(spark, data_dir, "feed_frames"))
 
 
-def append_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the decoded feed bars to the stored raw bars by column name.
-
-    The stored table is never rewritten: the new rows are appended as new
-    files of an append-only table, and the result reads both by name.
-    """
-    stored = read(spark, data_dir, "raw_bars")
-    accepted, _ = FD.split_accepted(read(spark, data_dir, "feed_frames"))
-    out = f"{run_dir(spark, 'append_bars', data_dir)}/appended"
-    ST.write_table(accepted, out, mode="append")
-    new = spark.read.parquet(out)
-    return B.append_by_name(stored, new).select(
-        "s", "o", "h", "l", "c", "sym", "batch_id", "landed_at", "conn_id", "seq", "received_at")
-
-
-
 def vwap_bars(spark: SparkSession, data_dir: str, width_seconds: int = 60) -> DataFrame:
     """One-minute bars from trades with the volume-weighted price and venue shares."""
     return B.vwap_bars(read(spark, data_dir, "trades"), width_seconds)
