@@ -11,6 +11,15 @@ from tickframe.session import run_dir
 from tickframe.sources import storage as ST
 
 
+def test_as_of_join_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(S, "TASK_ROWS", 10)
+    known = spark.range(200).select(F.lit("A").alias("sym"), F.timestamp_seconds("id").alias("since"), F.col("id").alias("v"))
+    rows = known.select("sym", F.col("since").alias("at"))
+    found = neighbours.as_of(rows, known, ["sym"], at="at", since="since")
+    assert found.rdd.getNumPartitions() == 40
+    assert sorted(r.v for r in found.collect()) == list(range(200))
+
+
 def test_trades_are_shuffled_once_for_their_bars(spark):
     ddl = "sym string, trade_id long, ts timestamp, price double, size long"
     trades = spark.createDataFrame([("A", 1, dt.datetime(2024, 1, 1), 2.0, 3)] * 2, ddl)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.operators.series import task_count
+
 HOUR, DAY = 3_600, 86_400
 
 
@@ -36,7 +38,9 @@ def as_of(rows: DataFrame, known: DataFrame, keys: list[str], at: str, since: st
     entering = newest.select(*keys, "_chunk", F.last("_newest", ignorenulls=True).over(earlier).alias("_entering"))
     order = ["_at", "_side", *([F.col("_row")[copies]] if copies else [])]
     inside = Window.partitionBy(*keys, "_chunk").orderBy(*order)
-    found = both.join(entering, [*keys, "_chunk"], "left").withColumn(
+    # The number of tasks follows the number of rows, so that a task's memory doesn't.
+    tasks = task_count(rows.sparkSession, rows.count() + known.count())
+    found = both.repartition(tasks, *keys, "_chunk").join(entering, [*keys, "_chunk"], "left").withColumn(
         "_found", F.coalesce(F.last("_known", ignorenulls=True).over(inside), "_entering"))
     if copies:
         found = found.withColumn("_copy", F.lag(F.col("_row")[copies]).over(inside).eqNullSafe(F.col("_row")[copies]))
