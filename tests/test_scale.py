@@ -26,3 +26,13 @@ def test_trades_are_shuffled_once_for_their_bars(spark):
     bars = B.trade_bars(trades)
     assert bars._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
     assert [(r.o, r.volume, r.n_trades) for r in bars.collect()] == [(2.0, 3, 1)]
+
+
+def test_all_days_of_a_micro_batch_are_written_once(spark):
+    folder = run_dir(spark, "parts-test")
+    days = spark.range(6).select("id", F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 3).cast("int")).alias("_date"))
+    for rows in (days, days.withColumn("id", F.col("id") + 100)):  # the second is a replay
+        ST.write_batch_parts(rows, folder, "_date", 7)
+    found = spark.read.parquet(f"{folder}/_date=2024-01-02/_batch=7")
+    assert sorted(r.id for r in found.collect()) == [1, 4]
+    assert spark.read.parquet(folder).count() == 6
