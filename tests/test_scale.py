@@ -2,9 +2,14 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
+from bars_fixtures import bars_df, zigzag
 from tickframe.operators import bars as B
+from tickframe.operators import incremental as INC
+from tickframe.operators import indicators as I
 from tickframe.operators import neighbours
 from tickframe.operators import series as S
 from tickframe.session import run_dir
@@ -36,3 +41,31 @@ def test_all_days_of_a_micro_batch_are_written_once(spark):
     found = spark.read.parquet(f"{folder}/_date=2024-01-02/_batch=7")
     assert sorted(r.id for r in found.collect()) == [1, 4]
     assert spark.read.parquet(folder).count() == 6
+
+
+def _numbers(row, columns):
+    return [float("-inf") if row[c] is None else row[c] for c in columns]
+
+
+def test_continued_indicators_are_not_stored_on_the_way(spark, monkeypatch):
+    """Over several blocks: rows and state equal those of the whole history."""
+    bars = bars_df(spark, zigzag(2600) + zigzag(20, "NEW"))
+    early = F.col("s") < dt.datetime(2024, 1, 1, 0, 1)
+    table = {r.s: r for r in I.compute(bars.where("sym = 'ZIG'")).collect()}
+    whole = {r.sym: r for r in INC.initial_state(bars).collect()}
+    saved = S.cut(INC.initial_state(bars.where(early & (F.col("sym") == "ZIG"))))
+    stored = []
+    cut = S.cut
+    monkeypatch.setattr(S, "cut", lambda df: stored.append(df.columns) or cut(df))
+    rows, state = INC.resume(saved, bars.where(~early | (F.col("sym") == "NEW")), emit_held=True)
+    got = {r.s: r for r in rows.collect()}
+    assert stored and not any("ADX" in columns for columns in stored)
+    assert got.keys() == {s for s in table if s >= dt.datetime(2024, 1, 1, 0, 1)}
+    values = [c for c, kind in rows.dtypes if kind == "double"]
+    for s, r in got.items():
+        assert _numbers(r, values) == pytest.approx(_numbers(table[s], values), rel=1e-9, abs=1e-9)
+    values = [c for c, kind in state.dtypes if kind in ("double", "bigint")]
+    for r in state.collect():
+        assert _numbers(r, values) == pytest.approx(_numbers(whole[r.sym], values), rel=1e-9, abs=1e-9)
+        assert r.tail == whole[r.sym].tail and r.last_closes == whole[r.sym].last_closes
+    assert {r.sym: r.n_bars for r in state.collect()} == {"ZIG": 2600, "NEW": 20}
