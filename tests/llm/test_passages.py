@@ -3,9 +3,10 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from tickframe.llm.passages import remove_repeated_spans
+from tickframe.llm.passages import _suffixes, remove_repeated_spans
 
 
 def expected(texts, span):
@@ -41,5 +42,23 @@ def test_bytes_equal_search_of_every_span(documents, span, group):
     assert found == expected(texts, span)
 
 
+def test_runs_of_a_short_pattern(documents):
+    rng = random.Random(1)
+    make = lambda n: "".join(rng.choice("abcdé ") for _ in range(n))
+    texts = [make(rng.randint(0, 90)) + run * (n // len(run)) + make(rng.randint(0, 90))
+             for run in ("=", "-=", "é", "no. ") for n in (49, 50, 51, 52, 60, 300, 301)]
+    texts += ["=" * 200 + "!" + "=" * 200, "=" * 400, make(40) + texts[5]]
+    found = sorted((r.doc_id, r.n_bytes, r.n_removed, len(r.removed), bytes(r.kept))
+                   for r in remove_repeated_spans(documents(texts), 50).collect())
+    assert found == expected(texts, 50)
+
+
+def test_index_does_not_grow_with_a_run_of_one_character():
+    def rows(n):
+        batch = pa.record_batch([pa.array([1, 2]), pa.array(["=" * n, "." + "-=" * n])], ["doc_id", "text"])
+        return sum(b.num_rows for b in _suffixes(400, 256)(iter([batch])))
+    assert rows(50_000) == rows(5_000)
+
+
 def test_empty_table(documents):
     assert remove_repeated_spans(documents([])).collect() == []
